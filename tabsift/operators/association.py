@@ -6,17 +6,21 @@
   which counts contingency cells with a distributed aggregate; dof is
   ``(observed feature values - 1) x (observed label values - 1)``, a
   single-valued side gives dof 0, statistic 0 and p-value 1.
-* :func:`pearson` - Pearson correlation of every ordered column pair from one
-  global aggregate of ``regr_sxx/syy/sxy`` (pairwise NULL skipping, stable
-  one-pass updates). A constant column or fewer than two rows gives NULL.
+* :func:`pearson` - Pearson correlation of every ordered column pair, from
+  ``regr_sxx/syy/sxy`` aggregates (pairwise NULL skipping, stable one-pass
+  updates) or, for many NULL-free columns, one ``Correlation.corr`` pass. A
+  constant column or fewer than two rows gives NULL. Only the k x k matrix
+  reaches the driver.
 * :func:`label_rates` - per category value, rows and share with the rarer label.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.stat import ChiSquareTest
+
+from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,34 +87,74 @@ def chi_square(
 
 
 def pearson(df: DataFrame, columns: Sequence[str], triangle: bool = False) -> DataFrame:
-    """``(col_a, col_b, r)`` for all ordered pairs, or only ``col_a`` after ``col_b`` with ``triangle``."""
+    """``(col_a, col_b, r)`` for all ordered pairs, or only ``col_a`` after ``col_b`` with ``triangle``.
+
+    Few columns: one aggregate of ``regr_*`` per pair. Many columns without
+    NULLs (checked by one count): ``pyspark.ml.stat.Correlation`` builds the
+    whole matrix in one pass. Many columns with NULLs: pairwise ``regr_*``
+    aggregates in chunks, so no single aggregate grows with the square of the
+    column count.
+    """
     cols = list(columns)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.regr_sxx(x[a], x[a]).alias(f"sxx_{i}"))
-        for j in range(i):
-            b = cols[j]
-            aggs += [
-                F.regr_sxy(x[a], x[b]).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(x[a], x[b]).alias(f"sbb_{i}_{j}"),
-                F.regr_syy(x[a], x[b]).alias(f"saa_{i}_{j}"),
-            ]
-    stats = df.agg(*aggs)
-    cells = []
+    spark = df.sparkSession
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    if len(cols) <= SMALL_MATRIX:
+        matrix = _pairwise(x, cols)
+    else:
+        has_null = x.where(_any_null(cols)).limit(1).count() > 0
+        matrix = _pairwise(x, cols) if has_null else _gramian(x, cols)
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             if triangle and not i > j:
                 continue
+            rows.append((a, b, matrix.get((max(i, j), min(i, j)))))
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
+# Up to this many columns, one aggregate job computes every pair.
+SMALL_MATRIX = 6
+# Pairs per aggregate job when NULLs force pairwise statistics.
+PAIRS_PER_JOB = 20
+
+
+def _any_null(cols: Sequence[str]):
+    cond = F.col(cols[0]).isNull()
+    for c in cols[1:]:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def _pairwise(x: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], float | None]:
+    """r per pair (i >= j) over rows where both values are present; NULL when undefined."""
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1)]
+    out: dict[tuple[int, int], float | None] = {}
+    for start in range(0, len(pairs), PAIRS_PER_JOB):
+        chunk = pairs[start:start + PAIRS_PER_JOB]
+        exprs = []
+        for i, j in chunk:
+            a, b = F.col(cols[i]), F.col(cols[j])
             if i == j:
-                r = F.try_divide(F.col(f"sxx_{i}"), F.col(f"sxx_{i}"))
+                sxx = F.regr_sxx(a, a)
+                exprs.append(F.try_divide(sxx, sxx).alias(f"r_{i}_{j}"))
             else:
-                hi, lo = max(i, j), min(i, j)
-                r = F.try_divide(
-                    F.col(f"sxy_{hi}_{lo}"), F.sqrt(F.col(f"sbb_{hi}_{lo}") * F.col(f"saa_{hi}_{lo}"))
-                )
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+                r = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+                exprs.append(r.alias(f"r_{i}_{j}"))
+        row = x.agg(*exprs).collect()[0]
+        out.update({(i, j): row[f"r_{i}_{j}"] for i, j in chunk})
+    return out
+
+
+def _gramian(x: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], float | None]:
+    """r per pair from one ``Correlation.corr`` pass; NaN (constant column, < 2 rows) becomes NULL."""
+    vectors = x.select(to_vector(F.array(*[F.col(c) for c in cols])).alias("v"))
+    m = Correlation.corr(vectors, "v", "pearson").collect()[0][0].toArray()
+    out: dict[tuple[int, int], float | None] = {}
+    for i in range(len(cols)):
+        for j in range(i + 1):
+            v = float(m[i][j])
+            out[(i, j)] = None if math.isnan(v) else v
+    return out
 
 
 def label_rates(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

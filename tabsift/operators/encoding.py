@@ -9,10 +9,13 @@ without collecting its values anywhere:
 * counts per ``(column, value)`` come from one grouped aggregate;
 * ranks come from :func:`tabsift.operators.ordering.positions` (a window when
   the dictionary is provably small, range partitioning plus offsets beyond);
-* the dictionary is checkpointed once and joined back: broadcast when its size
-  for the column is under ``BROADCAST_ROWS``; otherwise a shuffle join whose
-  hot keys (values held by at least 1/``HOT_FRACTION`` of the rows, so at most
-  ``HOT_FRACTION`` of them) are salted over many tasks.
+* a dictionary that passes a size check (``SMALL_DICTIONARY`` entries) is
+  gathered and applied as a constant map in the projection (folded to a
+  literal, no join); a larger one stays a checkpointed DataFrame and is joined
+  back: broadcast when one column's part is under ``BROADCAST_ROWS``,
+  otherwise a shuffle join whose hot keys (values held by at least
+  1/``HOT_FRACTION`` of the rows, so at most ``HOT_FRACTION`` of them) are
+  salted over many tasks.
 
 Feature vectors are built as ``array<double>`` with plain column expressions
 (whole-stage codegen); :func:`to_vector` converts for ``pyspark.ml``.
@@ -31,36 +34,52 @@ from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
 from tabsift.session import checkpoint_dir
 
-# Dictionaries with at most this many values for a column are broadcast.
-BROADCAST_ROWS = 100_000
+# Dictionaries with at most this many (column, value) entries in all are gathered and
+# applied as constant maps inside the projection (no join at all).
+SMALL_DICTIONARY = 100_000
+# Per-column dictionaries up to this size are broadcast when joined.
+BROADCAST_ROWS = 200_000
 # A value holding at least 1/HOT_FRACTION of all rows is salted when joined.
 HOT_FRACTION = 2_000
 
 
 @dataclass
 class FrequencyIndex:
-    """A fitted frequency dictionary ``(column, value, n, idx)`` for several columns."""
+    """A fitted frequency dictionary ``(column, value, n, idx)`` for several columns.
+
+    ``local`` holds the values of each column in index order when the whole
+    dictionary passed the small-size check; otherwise it is empty and the
+    dictionary exists only as a (checkpointed) DataFrame.
+    """
 
     dictionary: DataFrame
     sizes: dict[str, int]
     rows: int
     suffix: str = "_idx"
-    _small: dict[str, list[str]] = field(default_factory=dict)
+    local: dict[str, list[str]] = field(default_factory=dict)
 
     def values(self, column: str) -> list[str]:
-        """Values of ``column`` in index order; only for broadcast-sized dictionaries."""
-        if self.sizes.get(column, 0) > BROADCAST_ROWS:
+        """Values of ``column`` in index order; only for dictionaries that passed the size check."""
+        if column not in self.local:
             raise ValueError(f"dictionary of {column!r} is too large to list")
-        if column not in self._small:
-            rows = self.dictionary.where(F.col("column") == column).select("value", "idx").collect()
-            self._small[column] = [r["value"] for r in sorted(rows, key=lambda r: r["idx"])]
-        return self._small[column]
+        return self.local[column]
+
+    def index_of(self, column: str) -> Column:
+        """The index of ``column``'s value as a constant-map lookup (small dictionaries only)."""
+        values = self.values(column)
+        lookup = F.map_from_arrays(
+            F.array(*[F.lit(v) for v in values]).cast("array<string>"),
+            F.array(*[F.lit(float(i)) for i in range(len(values))]).cast("array<double>"),
+        )
+        return F.try_element_at(lookup, F.col(column).cast("string"))
 
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column><suffix>`` (double) for each indexed column; unknown or NULL values get NULL."""
-        out = df
-        for c in columns or list(self.sizes):
-            out = self._join_one(out, c)
+        cols = list(columns or self.sizes)
+        out = df.withColumns({c + self.suffix: self.index_of(c) for c in cols if c in self.local})
+        for c in cols:
+            if c not in self.local:
+                out = self._join_one(out, c)
         return out
 
     def _join_one(self, df: DataFrame, c: str) -> DataFrame:
@@ -88,18 +107,37 @@ class FrequencyIndex:
 
 
 def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FrequencyIndex:
-    """Fit frequency dictionaries for ``columns`` in one grouped count; NULL gets no index."""
-    counts = category_profile(df, columns).where(F.col("value").isNotNull())
+    """Fit frequency dictionaries for ``columns`` from one grouped count; NULL gets no index.
+
+    The counts are checkpointed once. When they hold at most
+    ``SMALL_DICTIONARY`` entries they are gathered and ranked locally (the
+    bound is checked first); otherwise ranks come from distributed running
+    totals and the dictionary stays distributed.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    counts = category_profile(df, columns).where(F.col("value").isNotNull()).checkpoint()
+    n_entries = counts.count()
+    if n_entries <= SMALL_DICTIONARY:
+        rows = counts.collect()
+        local: dict[str, list[str]] = {c: [] for c in columns}
+        freq: dict[str, dict[str, int]] = {c: {} for c in columns}
+        for r in sorted(rows, key=lambda r: (-r["n"], r["value"])):
+            local[r["column"]].append(r["value"])
+            freq[r["column"]][r["value"]] = r["n"]
+        entries = [(c, v, freq[c][v], float(i)) for c in columns for i, v in enumerate(local[c])]
+        dictionary = spark.createDataFrame(entries, "column string, value string, n bigint, idx double")
+        totals = [sum(freq[c].values()) for c in columns]
+        return FrequencyIndex(dictionary, {c: len(local[c]) for c in columns}, max(totals, default=0), suffix, local)
     ranked = positions(
         counts, [F.col("n").desc(), F.col("value").asc()], name="_pos", partition_by=["column"], start=0
     )
-    checkpoint_dir(df.sparkSession)
     dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")).checkpoint()
     summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: r["k"] for r in summary})
-    rows = max([r["rows"] for r in summary], default=0)
-    return FrequencyIndex(dictionary=dictionary, sizes=sizes, rows=rows, suffix=suffix)
+    rows_total = max([r["rows"] for r in summary], default=0)
+    return FrequencyIndex(dictionary=dictionary, sizes=sizes, rows=rows_total, suffix=suffix)
 
 
 def one_hot(index_col: str | Column, k: int) -> Column:

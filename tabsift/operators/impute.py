@@ -8,12 +8,11 @@ Strategies:
   ``scale`` decimals with halves away from zero; NULL and unparsable text are
   both missing, and the column becomes numeric.
 
-:func:`fill_value_table` computes every column's fill in one scan: each row is
-unpivoted into one record per column, records are combined per
-``(column, key)`` where ``key`` is the value only for ``mode`` columns (so the
-shuffle carries partial sums for ``max``/``mean`` columns and distinct values
-only where a mode needs them), then reduced per column. A column with no usable
-value keeps its NULLs instead of failing.
+:func:`fill_value_table` computes every column's fill in one query: maxima,
+sums, counts and missing cells of all columns come from one global aggregate
+(partial aggregation on every partition, one row per partition shuffled);
+modes come from counts grouped by ``(column, value)`` over the mode columns
+only. A column with no usable value keeps its NULLs instead of failing.
 """
 
 from __future__ import annotations
@@ -38,42 +37,62 @@ def fill_value_table(df: DataFrame, strategies: Mapping[str, str], scale: int =
     for c, s in strategies.items():
         if s not in STRATEGIES:
             raise ValueError(f"unknown strategy {s!r} for {c!r}")
-    records = []
-    for c, s in strategies.items():
+    cols = list(strategies)
+    exprs = []
+    for i, c in enumerate(cols):
+        s = strategies[c]
         v = F.col(c).cast("string")
-        num = parse_number(c) if s == "mean" else F.lit(None).cast("double")
-        missing = num.isNull() if s == "mean" else v.isNull()
-        records.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(s).alias("strategy"),
-                (v if s == "mode" else F.lit(None).cast("string")).alias("key"),
-                (v if s == "max" else F.lit(None).cast("string")).alias("text"),
-                num.alias("num"),
-                missing.cast("long").alias("missing"),
-            )
-        )
-    rows = df.select(F.explode(F.array(*records)).alias("_r")).select("_r.*")
-    partial = rows.groupBy("column", "strategy", "key").agg(
-        F.max("text").alias("text"),
-        F.sum("num").alias("total"),
-        F.count("num").alias("n_num"),
-        F.sum("missing").alias("missing"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    per_column = partial.groupBy("column", "strategy").agg(
-        F.max("text").alias("max_text"),
-        F.min_by("key", F.when(F.col("key").isNotNull(), F.struct(-F.col("n"), F.col("key")))).alias("mode_text"),
-        F.try_divide(F.sum("total"), F.sum("n_num")).alias("mean"),
-        F.sum("missing").alias("n_missing"),
-    )
+        num = parse_number(c)
+        exprs += [
+            (F.max(v) if s == "max" else F.lit(None).cast("string")).alias(f"text_{i}"),
+            (F.sum(num) if s == "mean" else F.lit(None).cast("double")).alias(f"total_{i}"),
+            (F.count(num) if s == "mean" else F.lit(0).cast("long")).alias(f"n_num_{i}"),
+            F.count_if(num.isNull() if s == "mean" else v.isNull()).alias(f"missing_{i}"),
+        ]
+    totals = df.agg(*exprs)
+    per_column = totals.select(
+        F.explode(
+            F.array(*[
+                F.struct(
+                    F.lit(c).alias("column"),
+                    F.lit(i).alias("_order"),
+                    F.lit(strategies[c]).alias("strategy"),
+                    F.col(f"text_{i}").alias("max_text"),
+                    F.try_divide(F.col(f"total_{i}"), F.col(f"n_num_{i}")).alias("mean"),
+                    F.col(f"missing_{i}").alias("n_missing"),
+                )
+                for i, c in enumerate(cols)
+            ])
+        ).alias("_c")
+    ).select("_c.*")
+    mode_cols = [c for c in cols if strategies[c] == "mode"]
+    if mode_cols:
+        per_column = per_column.join(F.broadcast(_modes(df, mode_cols)), "column", "left")
+    else:
+        per_column = per_column.withColumn("mode_text", F.lit(None).cast("string"))
     mean_text = F.round("mean", scale).try_cast(f"decimal(38,{scale})").cast("string")
     fill = (
         F.when(F.col("strategy") == "max", F.col("max_text"))
         .when(F.col("strategy") == "mode", F.col("mode_text"))
         .otherwise(mean_text)
     )
-    return per_column.select("column", "strategy", fill.alias("fill_value"), F.col("n_missing").cast("long"))
+    return per_column.orderBy("_order").select(
+        "column", "strategy", fill.alias("fill_value"), F.col("n_missing").cast("long")
+    )
+
+
+def _modes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, mode_text)``: most frequent non-NULL text, ties to the smallest.
+
+    Counts are grouped by ``(column, value)`` across the cluster (combined
+    map-side), so a column with many distinct values never sits in one task.
+    """
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                            for c in columns])).alias("_p")
+    ).select("_p.column", "_p.value").where(F.col("value").isNotNull())
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("column").agg(F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode_text"))
 
 
 @dataclass

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.association import chi_square, pearson
-from tabsift.operators.encoding import Encoder, fit_encoder, fit_frequency_index
+from tabsift.operators.encoding import Encoder, FrequencyIndex, fit_encoder, fit_frequency_index
 from tabsift.operators.impute import imputation_from_table
 from tabsift.operators.modeling import auc_exact, auc_from_predictions, fit_logistic, keyed_split, predict
 from tabsift.operators.profile import category_profile, null_profile, value_counts_sorted
@@ -108,42 +108,59 @@ def compare_preprocessing(raw: DataFrame, roles: ColumnRoles) -> list[BranchRun]
     return [model_cleaned(raw, roles), model_baseline(raw, roles)]
 
 
-def with_label_index(cleaned: DataFrame, label: str, name: str = LABEL_INDEX) -> DataFrame:
+def text_index(cleaned: DataFrame, roles: ColumnRoles) -> FrequencyIndex:
+    """Frequency dictionaries of every text column of the cleaned table (label included)."""
+    return fit_frequency_index(cleaned, [c for c in cleaned.columns if c in roles.text], suffix="__idx")
+
+
+def with_label_index(
+    cleaned: DataFrame, label: str, name: str = LABEL_INDEX, index: FrequencyIndex | None = None
+) -> DataFrame:
     """Each row with the frequency index of its own label (no positional zip)."""
-    index = fit_frequency_index(cleaned, [label], suffix="__idx")
+    index = index or fit_frequency_index(cleaned, [label], suffix="__idx")
     coded = index.transform(cleaned, [label])
-    return coded.select(*cleaned.columns, F.col(label + "__idx").alias(name))
+    return coded.select(*cleaned.columns, F.col(label + index.suffix).alias(name))
 
 
-def corr_numeric(cleaned: DataFrame, roles: ColumnRoles, triangle: bool = False) -> DataFrame:
+def corr_numeric(
+    cleaned: DataFrame, roles: ColumnRoles, triangle: bool = False, index: FrequencyIndex | None = None
+) -> DataFrame:
     """Pearson matrix of the measures and the label index (named after the label)."""
-    coded = with_label_index(cleaned, roles.label, "__label_index")
+    coded = with_label_index(cleaned, roles.label, "__label_index", index)
     cols = [c for c in cleaned.columns if c in roles.numeric]
     df = coded.select(*cols, F.col("__label_index").alias(roles.label))
     return pearson(df, [*cols, roles.label], triangle=triangle)
 
 
-def corr_categorical(cleaned: DataFrame, roles: ColumnRoles, triangle: bool = False) -> DataFrame:
+def corr_categorical(
+    cleaned: DataFrame, roles: ColumnRoles, triangle: bool = False, index: FrequencyIndex | None = None
+) -> DataFrame:
     """Pearson matrix of the frequency indices of the category columns and the label (label last)."""
     cols = [c for c in cleaned.columns if c in roles.features_text] + [roles.label]
-    index = fit_frequency_index(cleaned, cols, suffix="__idx")
-    coded = index.transform(cleaned, cols).select(*[F.col(c + "__idx").alias(c) for c in cols])
+    index = index or fit_frequency_index(cleaned, cols, suffix="__idx")
+    coded = index.transform(cleaned, cols).select(*[F.col(c + index.suffix).alias(c) for c in cols])
     return pearson(coded, cols, triangle=triangle)
 
 
-def chi_square_slots(cleaned: DataFrame, roles: ColumnRoles, columns: list[str] | None = None) -> DataFrame:
+def chi_square_slots(
+    cleaned: DataFrame, roles: ColumnRoles, columns: list[str] | None = None, index: FrequencyIndex | None = None
+) -> DataFrame:
     cols = columns or [c for c in cleaned.columns if c in roles.features_text]
-    return chi_square(cleaned, cols, roles.label, per_slot=True)
+    return chi_square(cleaned, cols, roles.label, per_slot=True, index=index)
 
 
-def chi_square_columns(cleaned: DataFrame, roles: ColumnRoles) -> DataFrame:
+def chi_square_columns(cleaned: DataFrame, roles: ColumnRoles, index: FrequencyIndex | None = None) -> DataFrame:
     cols = [c for c in cleaned.columns if c in roles.features_text]
-    return chi_square(cleaned, cols, roles.label, per_slot=False)
+    return chi_square(cleaned, cols, roles.label, per_slot=False, index=index)
 
 
 def association_study(cleaned: DataFrame, roles: ColumnRoles, chi_column: str = "gender") -> DataFrame:
-    """Chi-square of one column per slot, numeric and category correlations, as one long table."""
-    chi = chi_square_slots(cleaned, roles, [chi_column]).select(
+    """Chi-square of one column per slot, numeric and category correlations, as one long table.
+
+    One set of dictionaries serves all three parts.
+    """
+    index = text_index(cleaned, roles)
+    chi = chi_square_slots(cleaned, roles, [chi_column], index).select(
         F.lit("chi_square").alias("measure"),
         F.concat(F.lit(chi_column + "="), F.col("value")).alias("col_a"),
         F.lit(roles.label).alias("col_b"),
@@ -156,8 +173,8 @@ def association_study(cleaned: DataFrame, roles: ColumnRoles, chi_column: str =
             F.lit(measure).alias("measure"), "col_a", "col_b", F.col("r").alias("value"),
             F.lit(None).cast("int").alias("dof"), F.lit(None).cast("double").alias("p_value"),
         )
-    return chi.unionByName(corr_rows(corr_numeric(cleaned, roles), "pearson_numeric")).unionByName(
-        corr_rows(corr_categorical(cleaned, roles), "pearson_category")
+    return chi.unionByName(corr_rows(corr_numeric(cleaned, roles, index=index), "pearson_numeric")).unionByName(
+        corr_rows(corr_categorical(cleaned, roles, index=index), "pearson_category")
     )
 
 
