@@ -37,7 +37,7 @@ def running_totals(
     sums: Sequence[str],
     prefix: str = "before_",
     partition_by: Sequence[str] = (),
-    small_rows: int = SMALL_ROWS,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = sum of ``c`` over rows strictly before each row.
 
@@ -45,6 +45,7 @@ def running_totals(
     order); rows are still spread by range partitioning, so one big group does
     not land in one task.
     """
+    small_rows = SMALL_ROWS if small_rows is None else small_rows
     keys = [_sort_key(c) for c in [*partition_by, *order]]
     n_rows = df.count()
     if n_rows <= small_rows:
@@ -87,7 +88,7 @@ def positions(
     name: str = "position",
     partition_by: Sequence[str] = (),
     start: int = 1,
-    small_rows: int = SMALL_ROWS,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add a gap-free position (``start``, ``start`` + 1, ...) in the given total order."""
     tmp = "_one"

@@ -29,6 +29,7 @@ from tabsift.functions.numbers import is_number, parse_number
 from tabsift.operators.cleaning import drop_missing, drop_unlabeled, filter_below
 from tabsift.operators.impute import Imputation, fill_value_table, fit_imputation
 from tabsift.plans.spec import ColumnRoles
+from tabsift.session import checkpoint_dir
 
 
 def labelled_distinct(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -76,8 +77,10 @@ class CleaningStages:
 
 
 def cleaning_stages(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> CleaningStages:
+    """Build every stage; ``L`` is checkpointed once because the fills and the imputation both read it."""
     labelled = drop_unlabeled(raw, roles.label)
-    dedup = labelled_distinct(raw, roles)
+    checkpoint_dir(raw.sparkSession)
+    dedup = labelled_distinct(raw, roles).checkpoint()
     fills = fit_fills(dedup, roles, scale)
     imputed = imputed_table(dedup, roles, fills)
     return CleaningStages(raw, labelled, dedup, fills, imputed, apply_bounds(imputed, roles))
