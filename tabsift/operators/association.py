@@ -29,12 +29,10 @@ from tabsift.operators.profile import _pairs
 
 
 def rarer_label(df: DataFrame, label: str) -> str | None:
-    """The label value held by fewer rows, ties to the later text; label values are few."""
-    counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    if not counts:
-        return None
-    later_first = sorted(counts, key=lambda r: r[label], reverse=True)
-    return min(later_first, key=lambda r: r["n"])[label]
+    """The label value held by the fewest rows, ties to the later text (a distributed top-1)."""
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").asc(), F.col(label).desc()).limit(1).collect()
+    return top[0][label] if top else None
 
 
 def chi_square(

@@ -77,12 +77,17 @@ class CleaningStages:
 
 
 def cleaning_stages(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> CleaningStages:
-    """Build every stage; ``L`` is checkpointed once because the fills and the imputation both read it."""
+    """Build every stage.
+
+    ``L`` is checkpointed because the fills and the imputation both read it;
+    the imputed table is checkpointed because the cleaned table and the
+    profiles read it, so each distinct runs once and lineage stays short.
+    """
     labelled = drop_unlabeled(raw, roles.label)
     checkpoint_dir(raw.sparkSession)
     dedup = labelled_distinct(raw, roles).checkpoint()
     fills = fit_fills(dedup, roles, scale)
-    imputed = imputed_table(dedup, roles, fills)
+    imputed = imputed_table(dedup, roles, fills).checkpoint()
     return CleaningStages(raw, labelled, dedup, fills, imputed, apply_bounds(imputed, roles))
 
 

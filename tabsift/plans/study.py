@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from tabsift.operators.association import chi_square, pearson
 from tabsift.operators.encoding import Encoder, FrequencyIndex, fit_encoder, fit_frequency_index
-from tabsift.operators.impute import imputation_from_table
 from tabsift.operators.modeling import auc_exact, auc_from_predictions, fit_logistic, keyed_split, predict
 from tabsift.operators.profile import category_profile, null_profile, value_counts_sorted
 from tabsift.plans import cleaning as recipe
@@ -88,6 +87,7 @@ def metrics_frame(spark, runs: list[BranchRun], score: str = "auc_prediction") -
 
 
 def model_cleaned(raw: DataFrame, roles: ColumnRoles) -> BranchRun:
+    """Persist the cleaned table once; the encoder fit, the encoding and the fit all read it."""
     cleaned = recipe.clean_table(raw, roles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
@@ -199,32 +199,25 @@ def _write(df: DataFrame, folder: str, name: str, profiles: Profiles) -> None:
 def clean_and_profile(raw: DataFrame, roles: ColumnRoles, folder: str | None = None) -> tuple[DataFrame, Profiles]:
     """Profile and clean; side outputs go to ``folder`` (default: a new folder under the checkpoint folder).
 
-    Returns the cleaned table (persisted, caller releases) and where each side
-    output was written: raw null profile, fill values, null profiles of both
-    branches, category counts before the outlier filter and SeniorCitizen-style
-    counts around each bounded column's filter.
+    Returns the cleaned table and where each side output was written: raw
+    null profile, fill values, null profiles of both branches, category counts
+    before the outlier filter and value counts around each bounded column's
+    filter. The recipe's checkpointed stages are shared by all of them.
     """
     spark = raw.sparkSession
     folder = folder or _study_folder(spark)
     profiles = Profiles(folder)
     _write(null_profile(raw), folder, "null_profile_raw", profiles)
-    dedup = recipe.labelled_distinct(raw, roles).persist(StorageLevel.MEMORY_AND_DISK)
-    fills_df = recipe.fill_values(dedup, roles)
-    _write(fills_df, folder, "impute_fill_values", profiles)
-    fills = imputation_from_table(spark.read.parquet(profiles.tables["impute_fill_values"]))
-    imputed = recipe.imputed_table(dedup, roles, fills).persist(StorageLevel.MEMORY_AND_DISK)
-    cleaned = recipe.apply_bounds(imputed, roles).persist(StorageLevel.MEMORY_AND_DISK)
-    _write(null_profile(imputed), folder, "null_profile_cleaned", profiles)
+    stages = recipe.cleaning_stages(raw, roles)
+    _write(recipe.fill_values(stages.deduplicated, roles), folder, "impute_fill_values", profiles)
+    _write(null_profile(stages.imputed), folder, "null_profile_cleaned", profiles)
     _write(null_profile(recipe.baseline_table(raw, roles)), folder, "null_profile_baseline", profiles)
-    _write(category_profile(imputed, roles.text), folder, "category_profile", profiles)
+    _write(category_profile(stages.imputed, roles.text), folder, "category_profile", profiles)
     for c in roles.upper_bounds:
-        before = value_counts_sorted(imputed, c).select(F.lit("before").alias("stage"), "*")
-        after = value_counts_sorted(cleaned, c).select(F.lit("after").alias("stage"), "*")
+        before = value_counts_sorted(stages.imputed, c).select(F.lit("before").alias("stage"), "*")
+        after = value_counts_sorted(stages.cleaned, c).select(F.lit("after").alias("stage"), "*")
         _write(before.unionByName(after), folder, f"{c}_counts_around_filter", profiles)
-    cleaned.count()
-    imputed.unpersist()
-    dedup.unpersist()
-    return cleaned, profiles
+    return stages.cleaned, profiles
 
 
 def full_study(raw: DataFrame, roles: ColumnRoles, folder: str | None = None) -> tuple[list[BranchRun], Profiles]:
@@ -232,6 +225,7 @@ def full_study(raw: DataFrame, roles: ColumnRoles, folder: str | None = None) ->
     spark = raw.sparkSession
     folder = folder or _study_folder(spark)
     cleaned, profiles = clean_and_profile(raw, roles, folder)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write(association_study(cleaned, roles), folder, "association_study", profiles)
         cleaned_run = run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")

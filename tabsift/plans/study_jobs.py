@@ -14,14 +14,12 @@ from tabsift.operators.modeling import auc_binned, auc_exact, auc_from_predictio
 from tabsift.plans import cleaning as recipe
 from tabsift.plans import study
 from tabsift.plans.subscribers import roles, subscribers
-from tabsift.session import checkpoint_dir
 
 
 def _cleaned(spark: SparkSession, folder: str):
-    """The cleaned table, checkpointed once: every study job reads it several times."""
+    """The cleaned table: a filter over the recipe's checkpointed imputed table."""
     r = roles(spark, folder)
-    checkpoint_dir(spark)
-    return recipe.clean_table(subscribers(spark, folder), r).checkpoint(), r
+    return recipe.clean_table(subscribers(spark, folder), r), r
 
 
 def _baseline(spark: SparkSession, folder: str):

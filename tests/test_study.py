@@ -86,12 +86,11 @@ def test_association_study_shape(spark, folder):
 def test_clean_and_profile_writes_side_outputs(spark, folder):
     r = roles(spark, folder)
     cleaned, profiles = study.clean_and_profile(subscribers(spark, folder), r)
-    try:
-        assert cleaned.count() == table_jobs.clean_table(spark, folder).count()
-        for name in ("null_profile_raw", "impute_fill_values", "null_profile_cleaned", "null_profile_baseline",
-                     "category_profile", "SeniorCitizen_counts_around_filter"):
-            assert spark.read.parquet(profiles.tables[name]).count() > 0
-        fills = {tuple(x) for x in spark.read.parquet(profiles.tables["impute_fill_values"]).collect()}
-        assert fills == {tuple(x) for x in table_jobs.impute_fill_values(spark, folder).collect()}
-    finally:
-        cleaned.unpersist()
+    assert cleaned.count() == table_jobs.clean_table(spark, folder).count()
+    for name in ("null_profile_raw", "impute_fill_values", "null_profile_cleaned", "null_profile_baseline",
+                 "category_profile", "SeniorCitizen_counts_around_filter"):
+        assert spark.read.parquet(profiles.tables[name]).count() > 0
+    fills = {tuple(x) for x in spark.read.parquet(profiles.tables["impute_fill_values"]).collect()}
+    assert fills == {tuple(x) for x in table_jobs.impute_fill_values(spark, folder).collect()}
+    around = {tuple(x) for x in spark.read.parquet(profiles.tables["SeniorCitizen_counts_around_filter"]).collect()}
+    assert around == {tuple(x) for x in table_jobs.senior_counts_around_filter(spark, folder).collect()}
