@@ -10,9 +10,10 @@ without collecting its values anywhere:
 * ranks come from :func:`tabsift.operators.ordering.positions` (a window when
   the dictionary is provably small, range partitioning plus offsets beyond);
 * a dictionary that passes a size check (``SMALL_DICTIONARY`` entries) is
-  gathered and applied as a constant map in the projection (folded to a
-  literal, no join); a larger one stays a checkpointed DataFrame and is joined
-  back: broadcast when one column's part is under ``BROADCAST_ROWS``,
+  gathered; its short columns (``LITERAL_MAP`` values) are applied as a
+  constant map in the projection (folded to a literal, no join), longer ones
+  by a broadcast join. A larger dictionary stays a checkpointed DataFrame and
+  is joined back: broadcast when one column's part is under ``BROADCAST_ROWS``,
   otherwise a shuffle join whose hot keys (values held by at least
   1/``HOT_FRACTION`` of the rows, so at most ``HOT_FRACTION`` of them) are
   salted over many tasks.
@@ -34,9 +35,10 @@ from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
 from tabsift.session import checkpoint_dir
 
-# Dictionaries with at most this many (column, value) entries in all are gathered and
-# applied as constant maps inside the projection (no join at all).
+# Dictionaries with at most this many (column, value) entries in all are gathered.
 SMALL_DICTIONARY = 100_000
+# A gathered column dictionary this short is applied as a constant map inside the projection.
+LITERAL_MAP = 1_000
 # Per-column dictionaries up to this size are broadcast when joined.
 BROADCAST_ROWS = 200_000
 # A value holding at least 1/HOT_FRACTION of all rows is salted when joined.
@@ -76,9 +78,10 @@ class FrequencyIndex:
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column><suffix>`` (double) for each indexed column; unknown or NULL values get NULL."""
         cols = list(columns or self.sizes)
-        out = df.withColumns({c + self.suffix: self.index_of(c) for c in cols if c in self.local})
+        literal = [c for c in cols if c in self.local and len(self.local[c]) <= LITERAL_MAP]
+        out = df.withColumns({c + self.suffix: self.index_of(c) for c in literal})
         for c in cols:
-            if c not in self.local:
+            if c not in literal:
                 out = self._join_one(out, c)
         return out
 

@@ -254,6 +254,48 @@ AUC_PROBABILITY_SQL = RECIPE_CTE + (
     "SELECT CAST(sum(pos) AS BIGINT) AS n_positive, CAST(sum(neg) AS BIGINT) AS n_negative, "
     "CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM c"
 )
+def _one_hot(c: str, alias: str) -> str:
+    """A one-hot list of ``k - 1`` slots for column ``c`` from dictionary ``d`` joined as ``alias``."""
+    k = f"(SELECT count(*) FROM d WHERE \"column\" = '{c}')"
+    return f"list_transform(range(0, {k} - 1), lambda i: CASE WHEN {alias}.idx = i THEN 1.0 ELSE 0.0 END)"
+
+
+def _joined(table: str, cols: list[str]) -> str:
+    return " ".join(
+        f"LEFT JOIN (SELECT value, idx FROM d WHERE \"column\" = '{c}') j{i} ON t.{_q(c)} = j{i}.value"
+        for i, c in enumerate(cols)
+    )
+
+
+ONE_HOT_SQL = RECIPE_CTE + (
+    f", d AS ({_dictionary('cleaned', ['Contract', 'PaymentMethod'])})\n"
+    f"SELECT t.Contract, t.PaymentMethod, {_one_hot('Contract', 'j0')} AS Contract_vec, "
+    f"{_one_hot('PaymentMethod', 'j1')} AS PaymentMethod_vec FROM cleaned t "
+    + _joined("cleaned", ["Contract", "PaymentMethod"])
+)
+ENCODE_ONEHOT_SQL = RECIPE_CTE + (
+    f", d AS ({_dictionary('cleaned', TEXT)})\n"
+    f"SELECT t.*, flatten([{', '.join(_one_hot(c, f'j{i}') for i, c in enumerate(FEATURE_TEXT))}, "
+    f"[{', '.join(f'CAST(t.{_q(c)} AS DOUBLE)' for c in NUMERIC)}]]) AS features, "
+    f"j{len(FEATURE_TEXT)}.idx AS LabelInd FROM cleaned t " + _joined("cleaned", [*FEATURE_TEXT, LABEL])
+)
+_ORDINAL_TEXT = [IDENTIFIER, *FEATURE_TEXT]
+ENCODE_ORDINAL_SQL = RECIPE_CTE + (
+    f", d AS ({_dictionary('baseline', [*_ORDINAL_TEXT, LABEL])})\n"
+    f"SELECT t.*, [{', '.join(f'j{i}.idx' for i in range(len(_ORDINAL_TEXT)))}, "
+    f"{', '.join(f'CAST(t.{_q(c)} AS DOUBLE)' for c in NUMERIC)}] AS features, "
+    f"j{len(_ORDINAL_TEXT)}.idx AS LabelInd FROM baseline t " + _joined("baseline", [*_ORDINAL_TEXT, LABEL])
+)
+_POSITION = "CASE \"column\" " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(CLEAN_COLUMNS)) + " END"
+FEATURE_SLOT_MAP_SQL = RECIPE_CTE + (
+    f", d AS ({_dictionary('cleaned', FEATURE_TEXT)}),\n"
+    "k AS (SELECT \"column\", count(*) AS k FROM d GROUP BY 1),\n"
+    "hot AS (SELECT d.\"column\", d.value, d.idx FROM d JOIN k USING (\"column\") WHERE d.idx < k.k - 1),\n"
+    "slots AS (SELECT \"column\", value, 'one_hot' AS kind, " + _POSITION + " AS pos, idx FROM hot\n"
+    + "".join(f"UNION ALL SELECT '{c}', NULL, 'numeric', {100 + i}, 0 " for i, c in enumerate(NUMERIC))
+    + ")\nSELECT CAST(row_number() OVER (ORDER BY pos, idx) - 1 AS INTEGER) AS slot, \"column\", value, kind "
+    "FROM slots"
+)
 EXTRACT_FILE_INVENTORY_SQL = (
     "WITH facts AS (SELECT file_id, "
     f"bool_or(line_no = 0 AND line = '{HEADER}') AS header_ok, "
@@ -314,4 +356,8 @@ def oracle_queries() -> dict[str, str]:
         "auc_prediction": AUC_PREDICTION_SQL,
         "auc_probability": AUC_PROBABILITY_SQL,
         "extract_file_inventory": EXTRACT_FILE_INVENTORY_SQL,
+        "one_hot": ONE_HOT_SQL,
+        "encode_onehot": ENCODE_ONEHOT_SQL,
+        "encode_ordinal": ENCODE_ORDINAL_SQL,
+        "feature_slot_map": FEATURE_SLOT_MAP_SQL,
     }
