@@ -1,5 +1,8 @@
 """The study workflows on the smallest scale: laws of the split and the models, and a Newton check."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +97,61 @@ def test_clean_and_profile_writes_side_outputs(spark, folder):
     assert fills == {tuple(x) for x in table_jobs.impute_fill_values(spark, folder).collect()}
     around = {tuple(x) for x in spark.read.parquet(profiles.tables["SeniorCitizen_counts_around_filter"]).collect()}
     assert around == {tuple(x) for x in table_jobs.senior_counts_around_filter(spark, folder).collect()}
+
+
+def upper_gamma_q(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma Q(a, x) by series or continued fraction."""
+    if x <= 0:
+        return 1.0
+    gln = math.lgamma(a)
+    if x < a + 1:
+        term = total = 1.0 / a
+        ap = a
+        for _ in range(10_000):
+            ap += 1
+            term *= x / ap
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
+    b = x + 1 - a
+    c = 1 / 1e-300
+    d = 1 / b
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2
+        d = an * d + b
+        d = 1e-300 if abs(d) < 1e-300 else d
+        c = b + an / c
+        c = 1e-300 if abs(c) < 1e-300 else c
+        d = 1 / d
+        h *= d * c
+        if abs(d * c - 1) < 1e-16:
+            break
+    return math.exp(-x + a * math.log(x) - gln) * h
+
+
+def pearson_chi2(pairs: list[tuple]) -> tuple[float, int]:
+    n = len(pairs)
+    rows, cols, cells = Counter(p[0] for p in pairs), Counter(p[1] for p in pairs), Counter(pairs)
+    stat = sum((cells.get((a, b), 0) - rows[a] * cols[b] / n) ** 2 / (rows[a] * cols[b] / n)
+               for a in rows for b in cols)
+    return stat, (len(rows) - 1) * (len(cols) - 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_chi_square_matches_brute_force(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    cleaned = table_jobs.clean_table(spark, folder).collect()
+    got = {r["feature"]: r for r in study_jobs.chi_square_columns(spark, folder).collect()}
+    for c, r in got.items():
+        stat, dof = pearson_chi2([(x[c], x["Label"]) for x in cleaned])
+        assert r["dof"] == dof and r["statistic"] == pytest.approx(stat, rel=1e-9, abs=1e-9)
+        want_p = 1.0 if dof == 0 else upper_gamma_q(dof / 2, stat / 2)
+        assert r["p_value"] == pytest.approx(want_p, rel=1e-6, abs=1e-12)
+    slots = study_jobs.chi_square_slots(spark, folder).collect()
+    for r in slots:
+        stat, dof = pearson_chi2([(x[r["feature"]] == r["value"], x["Label"]) for x in cleaned])
+        assert r["dof"] == dof and r["statistic"] == pytest.approx(stat, rel=1e-9, abs=1e-9)
+        assert r["p_value"] == pytest.approx(math.erfc(math.sqrt(stat / 2)), rel=1e-6, abs=1e-12)
