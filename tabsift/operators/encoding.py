@@ -10,10 +10,10 @@ without collecting its values anywhere:
 * ranks come from :func:`tabsift.operators.ordering.positions` (a window when
   the dictionary is provably small, range partitioning plus offsets beyond);
 * a dictionary that passes a size check (``SMALL_DICTIONARY`` entries) is
-  gathered; its short columns (``LITERAL_MAP`` values) are applied as a
-  constant map in the projection (folded to a literal, no join), longer ones
-  by a broadcast join. A larger dictionary stays a checkpointed DataFrame and
-  is joined back: broadcast when one column's part is under ``BROADCAST_ROWS``,
+  ranked with a per-column window (bounded by the check); its short columns
+  (``LITERAL_MAP`` values) are gathered and applied as a constant map in the
+  projection (folded to a literal, no join). Every other column is joined
+  back from the checkpointed dictionary: broadcast when its part is under ``BROADCAST_ROWS``,
   otherwise a shuffle join whose hot keys (values held by at least
   1/``HOT_FRACTION`` of the rows, so at most ``HOT_FRACTION`` of them) are
   salted over many tasks.
@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.operators.ordering import positions
@@ -49,9 +49,9 @@ HOT_FRACTION = 2_000
 class FrequencyIndex:
     """A fitted frequency dictionary ``(column, value, n, idx)`` for several columns.
 
-    ``local`` holds the values of each column in index order when the whole
-    dictionary passed the small-size check; otherwise it is empty and the
-    dictionary exists only as a (checkpointed) DataFrame.
+    ``local`` holds, in index order, the values of the short columns of a
+    dictionary that passed the small-size check; every other column is looked
+    up by joining the (checkpointed) dictionary DataFrame.
     """
 
     dictionary: DataFrame
@@ -61,9 +61,9 @@ class FrequencyIndex:
     local: dict[str, list[str]] = field(default_factory=dict)
 
     def values(self, column: str) -> list[str]:
-        """Values of ``column`` in index order; only for dictionaries that passed the size check."""
+        """Values of ``column`` in index order; only for columns of at most ``LITERAL_MAP`` values."""
         if column not in self.local:
-            raise ValueError(f"dictionary of {column!r} is too large to list")
+            raise ValueError(f"dictionary of {column!r} is too long to list")
         return self.local[column]
 
     def index_of(self, column: str) -> Column:
@@ -78,7 +78,7 @@ class FrequencyIndex:
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column><suffix>`` (double) for each indexed column; unknown or NULL values get NULL."""
         cols = list(columns or self.sizes)
-        literal = [c for c in cols if c in self.local and len(self.local[c]) <= LITERAL_MAP]
+        literal = [c for c in cols if c in self.local]
         out = df.withColumns({c + self.suffix: self.index_of(c) for c in literal})
         for c in cols:
             if c not in literal:
@@ -113,34 +113,36 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
     """Fit frequency dictionaries for ``columns`` from one grouped count; NULL gets no index.
 
     The counts are checkpointed once. When they hold at most
-    ``SMALL_DICTIONARY`` entries they are gathered and ranked locally (the
-    bound is checked first); otherwise ranks come from distributed running
-    totals and the dictionary stays distributed.
+    ``SMALL_DICTIONARY`` entries (checked first) they are ranked with a window
+    per column and the values of short columns (``LITERAL_MAP``) are gathered
+    for constant-map lookups; otherwise ranks come from distributed running
+    totals. Either way the dictionary itself stays a DataFrame.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     counts = category_profile(df, columns).where(F.col("value").isNotNull()).checkpoint()
     n_entries = counts.count()
     if n_entries <= SMALL_DICTIONARY:
-        rows = counts.collect()
-        local: dict[str, list[str]] = {c: [] for c in columns}
-        freq: dict[str, dict[str, int]] = {c: {} for c in columns}
-        for r in sorted(rows, key=lambda r: (-r["n"], r["value"])):
-            local[r["column"]].append(r["value"])
-            freq[r["column"]][r["value"]] = r["n"]
-        entries = [(c, v, freq[c][v], float(i)) for c in columns for i, v in enumerate(local[c])]
-        dictionary = spark.createDataFrame(entries, "column string, value string, n bigint, idx double")
-        totals = [sum(freq[c].values()) for c in columns]
-        return FrequencyIndex(dictionary, {c: len(local[c]) for c in columns}, max(totals, default=0), suffix, local)
-    ranked = positions(
-        counts, [F.col("n").desc(), F.col("value").asc()], name="_pos", partition_by=["column"], start=0
-    )
-    dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")).checkpoint()
+        w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
+        dictionary = counts.select("column", "value", "n", (F.row_number().over(w) - 1).cast("double").alias("idx"))
+    else:
+        ranked = positions(
+            counts, [F.col("n").desc(), F.col("value").asc()], name="_pos", partition_by=["column"], start=0
+        )
+        dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx"))
+    dictionary = dictionary.checkpoint()
     summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: r["k"] for r in summary})
     rows_total = max([r["rows"] for r in summary], default=0)
-    return FrequencyIndex(dictionary=dictionary, sizes=sizes, rows=rows_total, suffix=suffix)
+    local: dict[str, list[str]] = {}
+    if n_entries <= SMALL_DICTIONARY:
+        short = [c for c in columns if sizes[c] <= LITERAL_MAP]
+        local = {c: [] for c in short}
+        if short:
+            for r in dictionary.where(F.col("column").isin(short)).orderBy("column", "idx").collect():
+                local[r["column"]].append(r["value"])
+    return FrequencyIndex(dictionary=dictionary, sizes=sizes, rows=rows_total, suffix=suffix, local=local)
 
 
 def one_hot(index_col: str | Column, k: int) -> Column:
