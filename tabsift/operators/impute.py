@@ -8,11 +8,11 @@ Strategies:
   ``scale`` decimals with halves away from zero; NULL and unparsable text are
   both missing, and the column becomes numeric.
 
-:func:`fill_value_table` computes every column's fill in one query: maxima,
-sums, counts and missing cells of all columns come from one global aggregate
-(partial aggregation on every partition, one row per partition shuffled);
-modes come from counts grouped by ``(column, value)`` over the mode columns
-only. A column with no usable value keeps its NULLs instead of failing.
+:func:`fill_value_table` computes every column's fill in one query: sums,
+counts and missing cells of all columns come from one global aggregate and
+the text maxima from another (partial aggregation on every partition, one row
+per partition shuffled; the two one-row results are cross-joined); modes come
+from counts grouped by ``(column, value)`` over the mode columns only. A column with no usable value keeps its NULLs instead of failing.
 """
 
 from __future__ import annotations
@@ -38,26 +38,30 @@ def fill_value_table(df: DataFrame, strategies: Mapping[str, str], scale: int =
         if s not in STRATEGIES:
             raise ValueError(f"unknown strategy {s!r} for {c!r}")
     cols = list(strategies)
-    exprs = []
+    # Fixed-width aggregates (sums, counts, missing cells) stay in a code-generated hash
+    # aggregate; string maxima need variable-width buffers, so they get their own aggregate.
+    numeric = []
     for i, c in enumerate(cols):
         s = strategies[c]
-        v = F.col(c).cast("string")
-        num = parse_number(c)
-        exprs += [
-            (F.max(v) if s == "max" else F.lit(None).cast("string")).alias(f"text_{i}"),
-            (F.sum(num) if s == "mean" else F.lit(None).cast("double")).alias(f"total_{i}"),
-            (F.count(num) if s == "mean" else F.lit(0).cast("long")).alias(f"n_num_{i}"),
-            F.count_if(num.isNull() if s == "mean" else v.isNull()).alias(f"missing_{i}"),
-        ]
-    totals = df.agg(*exprs)
+        num = parse_number(c) if s == "mean" else None
+        missing = num.isNull() if s == "mean" else F.col(c).isNull()
+        numeric.append(F.count_if(missing).alias(f"missing_{i}"))
+        if s == "mean":
+            numeric += [F.sum(num).alias(f"total_{i}"), F.count(num).alias(f"n_num_{i}")]
+    totals = df.agg(*numeric)
+    max_cols = [i for i, c in enumerate(cols) if strategies[c] == "max"]
+    if max_cols:
+        maxima = df.agg(*[F.max(F.col(cols[i]).cast("string")).alias(f"text_{i}") for i in max_cols])
+        totals = totals.crossJoin(maxima)
     per_column = totals.select(
         F.explode(
             F.array(*[
                 F.struct(
                     F.lit(c).alias("column"),
                     F.lit(strategies[c]).alias("strategy"),
-                    F.col(f"text_{i}").alias("max_text"),
-                    F.try_divide(F.col(f"total_{i}"), F.col(f"n_num_{i}")).alias("mean"),
+                    (F.col(f"text_{i}") if strategies[c] == "max" else F.lit(None).cast("string")).alias("max_text"),
+                    (F.try_divide(F.col(f"total_{i}"), F.col(f"n_num_{i}")) if strategies[c] == "mean"
+                     else F.lit(None).cast("double")).alias("mean"),
                     F.col(f"missing_{i}").alias("n_missing"),
                 )
                 for i, c in enumerate(cols)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tabsift.operators import cleaning as ops
 from tabsift.operators import profile
-from tabsift.operators.impute import fill_value_table, impute
+from tabsift.operators.impute import impute
 from tabsift.plans import cleaning as recipe
 from tabsift.plans.subscribers import roles, subscribers
+from tabsift.session import checkpoint_dir
 
 
 def select_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,8 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 def impute_fill_values(spark: SparkSession, folder: str) -> DataFrame:
     """Fill value, strategy and cells to fill for every column of the labelled distinct rows."""
     r = roles(spark, folder)
-    labelled = recipe.labelled_distinct(subscribers(spark, folder), r)
+    checkpoint_dir(spark)
+    labelled = recipe.labelled_distinct(subscribers(spark, folder), r).checkpoint()
     return recipe.fill_values(labelled, r)
 
 
