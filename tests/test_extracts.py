@@ -1,4 +1,4 @@
-"""CSV parsing and extract validation against plain-Python reference implementations."""
+"""CSV parsing and extract validation against Python's csv module and hand-built deliveries."""
 
 import csv
 import os
