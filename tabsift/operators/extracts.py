@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsift.functions.numbers import is_number
 from tabsift.sources.csv_text import field_count, parse_csv_lines
 
 INVENTORY_COLUMNS = (
@@ -84,3 +85,39 @@ def null_profile_by_source(files: DataFrame, lines: DataFrame, columns: Sequence
     return by_source.select("source_system", "n_rows", cells).select(
         "source_system", "_c.column", F.col("n_rows").cast("long"), F.col("_c.n_null").cast("long").alias("n_null")
     )
+
+
+def label_share_by_source(files: DataFrame, rows: DataFrame, label: str, positive: str | None) -> DataFrame:
+    """``(source_system, n_rows, n_unlabelled, n_positive, positive_share)`` over parsed extract rows.
+
+    ``positive_share`` is the share of labelled rows carrying ``positive``.
+    Counts are taken per file first, so only one row per file meets the
+    delivery table.
+    """
+    y = F.col(label)
+    per_file = rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(y.isNull()).alias("n_unlabelled"),
+        F.count_if(F.coalesce(y == F.lit(positive), F.lit(False))).alias("n_positive"),
+    )
+    by_source = per_file.join(files.select("file_id", "source_system"), "file_id").groupBy("source_system").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_rows", "n_unlabelled", "n_positive")]
+    )
+    share = F.try_divide(F.col("n_positive").cast("double"), F.col("n_rows") - F.col("n_unlabelled"))
+    return by_source.select(
+        "source_system", F.lit(positive).alias("positive_label"), "n_rows", "n_unlabelled", "n_positive",
+        share.alias("positive_share"),
+    )
+
+
+def unparsable_by_source(files: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(source_system, column, value, n)``: measure texts that do not parse, per exporting system."""
+    pairs = rows.select(
+        "file_id",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("_p"),
+    ).select("file_id", "_p.column", "_p.value")
+    bad = pairs.where(F.col("value").isNotNull() & ~is_number("value"))
+    per_file = bad.groupBy("file_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.join(files.select("file_id", "source_system"), "file_id").groupBy(
+        "source_system", "column", "value"
+    ).agg(F.sum("n").cast("long").alias("n"))

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsift.operators import extracts
+from tabsift.operators.association import rarer_label
 from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles
 from tabsift.session import checkpoint_dir
 from tabsift.sources.csv_text import read_csv
@@ -42,6 +43,21 @@ def null_profile_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.null_profile_by_source(files, lines, columns)
 
 
+def label_share_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exporting system: parsed rows, unlabelled rows and the share of labelled rows with the rarer label."""
+    files, lines, columns = _inputs(spark, folder)
+    label = roles(spark, folder).label
+    rows = extracts.parsed_rows(lines, columns, keep=("file_id",))
+    return extracts.label_share_by_source(files, rows, label, rarer_label(rows, label))
+
+
+def unparsable_numeric_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exporting system, the measure texts that do not parse as numbers, with counts."""
+    files, lines, columns = _inputs(spark, folder)
+    rows = extracts.parsed_rows(lines, columns, keep=("file_id",))
+    return extracts.unparsable_by_source(files, rows, list(roles(spark, folder).numeric))
+
+
 def load_extracts(
     spark: SparkSession, csv_path: str | list[str], columns: list[str], output: str | None = None
 ) -> DataFrame:

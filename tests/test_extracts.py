@@ -1,6 +1,7 @@
 """CSV parsing and extract validation against Python's csv module and hand-built deliveries."""
 
 import csv
+import re
 import os
 import tempfile
 
@@ -93,3 +94,36 @@ def test_inventory_on_made_up_deliveries(spark):
     prof = {(r["source_system"], r["column"]): (r["n_rows"], r["n_null"])
             for r in null_profile_by_source(files, lines, ["p", "q"]).collect()}
     assert prof[("x", "q")] == (6, 2) and prof[("y", "p")] == (1, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_source_jobs_match_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    columns = list(roles(spark, folder).columns)
+    system = {r["file_id"]: r["source_system"] for r in read_table(spark, folder, "export_files").collect()}
+    parsed = [(r["file_id"], python_fields(r["line"], len(columns)))
+              for r in read_table(spark, folder, "export_lines").collect() if r["line_no"] > 0 and r["line"] != ""]
+    parsed = [(system[f], dict(zip(columns, v))) for f, v in parsed if f in system]
+    labels = {}
+    for _, row in parsed:
+        if row["Label"] is not None:
+            labels[row["Label"]] = labels.get(row["Label"], 0) + 1
+    positive = sorted(labels, key=lambda v: (labels[v], [-ord(ch) for ch in v] + [1]))[0]
+    got = {r["source_system"]: r for r in extract_jobs.label_share_by_source(spark, folder).collect()}
+    for s in set(x[0] for x in parsed):
+        mine = [row for src, row in parsed if src == s]
+        labelled = [row for row in mine if row["Label"] is not None]
+        assert got[s]["positive_label"] == positive
+        assert (got[s]["n_rows"], got[s]["n_unlabelled"]) == (len(mine), len(mine) - len(labelled))
+        assert got[s]["positive_share"] == pytest.approx(
+            sum(row["Label"] == positive for row in labelled) / len(labelled))
+    number = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+    want = {}
+    for s, row in parsed:
+        for c in ("tenure", "MonthlyCharges", "TotalCharges"):
+            v = row[c]
+            if v is not None and not number.fullmatch(v):
+                want[(s, c, v)] = want.get((s, c, v), 0) + 1
+    got = {(r["source_system"], r["column"], r["value"]): r["n"]
+           for r in extract_jobs.unparsable_numeric_by_source(spark, folder).collect()}
+    assert got == want
