@@ -59,12 +59,16 @@ class FrequencyIndex:
     rows: int
     suffix: str = "_idx"
     local: dict[str, list[str]] = field(default_factory=dict)
+    gathered: bool = False
 
     def values(self, column: str) -> list[str]:
-        """Values of ``column`` in index order; only for columns of at most ``LITERAL_MAP`` values."""
-        if column not in self.local:
-            raise ValueError(f"dictionary of {column!r} is too long to list")
-        return self.local[column]
+        """Values of ``column`` in index order; only for dictionaries that passed the size check."""
+        if column in self.local:
+            return self.local[column]
+        if not self.gathered:
+            raise ValueError(f"dictionary of {column!r} is too large to list")
+        rows = self.dictionary.where(F.col("column") == column).orderBy("idx").select("value").collect()
+        return [r["value"] for r in rows]
 
     def index_of(self, column: str) -> Column:
         """The index of ``column``'s value as a constant-map lookup (small dictionaries only)."""
@@ -122,27 +126,28 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
     checkpoint_dir(spark)
     counts = category_profile(df, columns).where(F.col("value").isNotNull()).checkpoint()
     n_entries = counts.count()
-    if n_entries <= SMALL_DICTIONARY:
+    small = n_entries <= SMALL_DICTIONARY
+    if small:
+        # Bounded by the check: a window per column over the checkpointed counts, cheap to recompute.
         w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
         dictionary = counts.select("column", "value", "n", (F.row_number().over(w) - 1).cast("double").alias("idx"))
     else:
         ranked = positions(
             counts, [F.col("n").desc(), F.col("value").asc()], name="_pos", partition_by=["column"], start=0
         )
-        dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx"))
-    dictionary = dictionary.checkpoint()
+        dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")).checkpoint()
     summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: r["k"] for r in summary})
     rows_total = max([r["rows"] for r in summary], default=0)
     local: dict[str, list[str]] = {}
-    if n_entries <= SMALL_DICTIONARY:
+    if small:
         short = [c for c in columns if sizes[c] <= LITERAL_MAP]
         local = {c: [] for c in short}
         if short:
             for r in dictionary.where(F.col("column").isin(short)).orderBy("column", "idx").collect():
                 local[r["column"]].append(r["value"])
-    return FrequencyIndex(dictionary=dictionary, sizes=sizes, rows=rows_total, suffix=suffix, local=local)
+    return FrequencyIndex(dictionary, sizes, rows_total, suffix, local, gathered=small)
 
 
 def one_hot(index_col: str | Column, k: int) -> Column:
