@@ -13,7 +13,7 @@ without collecting its values anywhere:
   ranked with a per-column window (bounded by the check); its short columns
   (``LITERAL_MAP`` values) are gathered and applied as a constant map in the
   projection (folded to a literal, no join). Every other column is joined
-  back from the checkpointed dictionary: broadcast when its part is under ``BROADCAST_ROWS``,
+  back from the written dictionary: broadcast when its part is under ``BROADCAST_ROWS``,
   otherwise a shuffle join whose hot keys (values held by at least
   1/``HOT_FRACTION`` of the rows, so at most ``HOT_FRACTION`` of them) are
   salted over many tasks.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
-from tabsift.session import checkpoint_dir
+from tabsift.session import materialize
 
 # Dictionaries with at most this many (column, value) entries in all are gathered.
 SMALL_DICTIONARY = 100_000
@@ -51,7 +51,7 @@ class FrequencyIndex:
 
     ``local`` holds, in index order, the values of the short columns of a
     dictionary that passed the small-size check; every other column is looked
-    up by joining the (checkpointed) dictionary DataFrame.
+    up by joining the (written) dictionary DataFrame.
     """
 
     dictionary: DataFrame
@@ -116,26 +116,27 @@ class FrequencyIndex:
 def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FrequencyIndex:
     """Fit frequency dictionaries for ``columns`` from one grouped count; NULL gets no index.
 
-    The counts are checkpointed once. When they hold at most
+    The counts are written once to the checkpoint folder. When they hold at most
     ``SMALL_DICTIONARY`` entries (checked first) they are ranked with a window
     per column and the values of short columns (``LITERAL_MAP``) are gathered
     for constant-map lookups; otherwise ranks come from distributed running
     totals. Either way the dictionary itself stays a DataFrame.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    counts = category_profile(df, columns).where(F.col("value").isNotNull()).checkpoint()
+    counts = materialize(category_profile(df, columns).where(F.col("value").isNotNull()), "counts")
     n_entries = counts.count()
     small = n_entries <= SMALL_DICTIONARY
     if small:
-        # Bounded by the check: a window per column over the checkpointed counts, cheap to recompute.
+        # Bounded by the check: a window per column over the written counts, cheap to recompute.
         w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
         dictionary = counts.select("column", "value", "n", (F.row_number().over(w) - 1).cast("double").alias("idx"))
     else:
         ranked = positions(
             counts, [F.col("n").desc(), F.col("value").asc()], name="_pos", partition_by=["column"], start=0
         )
-        dictionary = ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")).checkpoint()
+        dictionary = materialize(
+            ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")), "dictionary"
+        )
     summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: r["k"] for r in summary})

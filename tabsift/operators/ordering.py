@@ -5,8 +5,8 @@ partition. That is fine when the input has a proven small bound, and wrong
 otherwise. :func:`running_totals` therefore checks the row count first:
 
 * up to ``small_rows`` rows: one ordinary window (bounded by the check);
-* beyond: range-partition by the order, checkpoint so partition ids are
-  stable, total each partition (one row per partition), turn the totals into
+* beyond: range-partition by the order, write the rows with their partition
+  id to the checkpoint folder so the ids are stable, total each partition (one row per partition), turn the totals into
   offsets on that tiny table, broadcast them and add a per-partition running
   sum. Every step is distributed; only ``#partitions`` rows are ever gathered.
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsift.session import checkpoint_dir
+from tabsift.session import materialize
 
 # Inputs with at most this many rows are ordered in one window partition.
 SMALL_ROWS = 200_000
@@ -54,13 +54,11 @@ def running_totals(
         return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(prefix + c) for c in sums])
 
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // 1000 + 1))
-    ranged = (
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    # The partition id is stored as a column, so the written table keeps each
+    # row's range however the files are read back.
+    ranged = materialize(
+        df.repartitionByRange(n_parts, *keys).withColumn("_part", F.spark_partition_id()), "ranged"
     )
     # Per (partition, group) totals: at most #partitions x #groups-spanning rows.
     grp = [*partition_by]

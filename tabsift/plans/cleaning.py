@@ -29,7 +29,7 @@ from tabsift.functions.numbers import is_number, parse_number
 from tabsift.operators.cleaning import drop_missing, drop_unlabeled, filter_below
 from tabsift.operators.impute import Imputation, fill_value_table, fit_imputation
 from tabsift.plans.spec import ColumnRoles
-from tabsift.session import checkpoint_dir
+from tabsift.session import materialize
 
 
 def labelled_distinct(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -79,15 +79,14 @@ class CleaningStages:
 def cleaning_stages(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> CleaningStages:
     """Build every stage.
 
-    ``L`` is checkpointed because the fills and the imputation both read it;
-    the imputed table is checkpointed because the cleaned table and the
-    profiles read it, so each distinct runs once and lineage stays short.
+    ``L`` is written once to the checkpoint folder because the fills and the
+    imputation both read it; so is the imputed table, which the cleaned table
+    and the profiles read. Each distinct runs once and lineage stays short.
     """
     labelled = drop_unlabeled(raw, roles.label)
-    checkpoint_dir(raw.sparkSession)
-    dedup = labelled_distinct(raw, roles).checkpoint()
+    dedup = materialize(labelled_distinct(raw, roles), "labelled_distinct")
     fills = fit_fills(dedup, roles, scale)
-    imputed = imputed_table(dedup, roles, fills).checkpoint()
+    imputed = materialize(imputed_table(dedup, roles, fills), "imputed")
     return CleaningStages(raw, labelled, dedup, fills, imputed, apply_bounds(imputed, roles))
 
 

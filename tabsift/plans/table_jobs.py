@@ -16,7 +16,7 @@ from tabsift.operators import profile
 from tabsift.operators.impute import impute
 from tabsift.plans import cleaning as recipe
 from tabsift.plans.subscribers import roles, subscribers
-from tabsift.session import checkpoint_dir
+from tabsift.session import materialize
 
 
 def select_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +90,7 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 def impute_fill_values(spark: SparkSession, folder: str) -> DataFrame:
     """Fill value, strategy and cells to fill for every column of the labelled distinct rows."""
     r = roles(spark, folder)
-    checkpoint_dir(spark)
-    labelled = recipe.labelled_distinct(subscribers(spark, folder), r).checkpoint()
+    labelled = materialize(recipe.labelled_distinct(subscribers(spark, folder), r), "labelled_distinct")
     return recipe.fill_values(labelled, r)
 
 

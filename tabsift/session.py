@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -30,6 +31,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input once
+    (an eager checkpoint of an uncached plan runs it twice) and keeps the
+    columnar layout, so later reads prune columns and push filters. A lost
+    executor costs only a re-read of the files.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabsift") -> SparkSession:
     """A local session with the settings the library is tuned for."""
     spark = (
