@@ -122,7 +122,6 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
     for constant-map lookups; otherwise ranks come from distributed running
     totals. Either way the dictionary itself stays a DataFrame.
     """
-    spark = df.sparkSession
     counts = materialize(category_profile(df, columns).where(F.col("value").isNotNull()), "counts")
     n_entries = counts.count()
     small = n_entries <= SMALL_DICTIONARY
