@@ -11,7 +11,7 @@ Strategies:
 :func:`fill_value_table` computes every column's fill in one query: sums,
 counts and missing cells of all columns come from one global aggregate and
 the text maxima from another (partial aggregation on every partition, one row
-per partition shuffled; the two one-row results are cross-joined); modes come
+per partition shuffled; the results are unpivoted and joined by column name); modes come
 from counts grouped by ``(column, value)`` over the mode columns only. A column with no usable value keeps its NULLs instead of failing.
 """
 
@@ -49,17 +49,12 @@ def fill_value_table(df: DataFrame, strategies: Mapping[str, str], scale: int =
         if s == "mean":
             numeric += [F.sum(num).alias(f"total_{i}"), F.count(num).alias(f"n_num_{i}")]
     totals = df.agg(*numeric)
-    max_cols = [i for i, c in enumerate(cols) if strategies[c] == "max"]
-    if max_cols:
-        maxima = df.agg(*[F.max(F.col(cols[i]).cast("string")).alias(f"text_{i}") for i in max_cols])
-        totals = totals.crossJoin(maxima)
     per_column = totals.select(
         F.explode(
             F.array(*[
                 F.struct(
                     F.lit(c).alias("column"),
                     F.lit(strategies[c]).alias("strategy"),
-                    (F.col(f"text_{i}") if strategies[c] == "max" else F.lit(None).cast("string")).alias("max_text"),
                     (F.try_divide(F.col(f"total_{i}"), F.col(f"n_num_{i}")) if strategies[c] == "mean"
                      else F.lit(None).cast("double")).alias("mean"),
                     F.col(f"missing_{i}").alias("n_missing"),
@@ -68,6 +63,16 @@ def fill_value_table(df: DataFrame, strategies: Mapping[str, str], scale: int =
             ])
         ).alias("_c")
     ).select("_c.*")
+    max_cols = [c for c in cols if strategies[c] == "max"]
+    if max_cols:
+        maxima = df.agg(*[F.max(F.col(c).cast("string")).alias(f"text_{i}") for i, c in enumerate(max_cols)])
+        maxima = maxima.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"text_{i}").alias("max_text"))
+                                for i, c in enumerate(max_cols)])).alias("_m")
+        ).select("_m.*")
+        per_column = per_column.join(F.broadcast(maxima), "column", "left")
+    else:
+        per_column = per_column.withColumn("max_text", F.lit(None).cast("string"))
     mode_cols = [c for c in cols if strategies[c] == "mode"]
     if mode_cols:
         per_column = per_column.join(F.broadcast(_modes(df, mode_cols)), "column", "left")
