@@ -19,6 +19,7 @@ rows, release the cache and hand the metrics back as a small DataFrame.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -104,8 +105,15 @@ def model_baseline(raw: DataFrame, roles: ColumnRoles) -> BranchRun:
 
 
 def compare_preprocessing(raw: DataFrame, roles: ColumnRoles) -> list[BranchRun]:
-    """Both branches from the same raw rows."""
-    return [model_cleaned(raw, roles), model_baseline(raw, roles)]
+    """Both branches from the same raw rows, fitted concurrently.
+
+    The branches share nothing but the input, and an iterative fit runs many
+    small jobs; submitting both from two threads lets the scheduler overlap them.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cleaned = pool.submit(model_cleaned, raw, roles)
+        baseline = pool.submit(model_baseline, raw, roles)
+        return [cleaned.result(), baseline.result()]
 
 
 def text_index(cleaned: DataFrame, roles: ColumnRoles) -> FrequencyIndex:
@@ -221,16 +229,22 @@ def clean_and_profile(raw: DataFrame, roles: ColumnRoles, folder: str | None = N
 
 
 def full_study(raw: DataFrame, roles: ColumnRoles, folder: str | None = None) -> tuple[list[BranchRun], Profiles]:
-    """Profile and clean, test association, then train and score both branches."""
+    """Profile and clean, test association, then train and score both branches.
+
+    The baseline branch needs none of the cleaned side, so it runs in a second
+    thread while the cleaned side is profiled, tested and fitted.
+    """
     spark = raw.sparkSession
     folder = folder or _study_folder(spark)
-    cleaned, profiles = clean_and_profile(raw, roles, folder)
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write(association_study(cleaned, roles), folder, "association_study", profiles)
-        cleaned_run = run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
-    finally:
-        cleaned.unpersist()
-    runs = [cleaned_run, model_baseline(raw, roles)]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        baseline = pool.submit(model_baseline, raw, roles)
+        cleaned, profiles = clean_and_profile(raw, roles, folder)
+        cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write(association_study(cleaned, roles), folder, "association_study", profiles)
+            cleaned_run = run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
+        finally:
+            cleaned.unpersist()
+        runs = [cleaned_run, baseline.result()]
     _write(metrics_frame(spark, runs), folder, "compare_preprocessing", profiles)
     return runs, profiles
