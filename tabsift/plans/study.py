@@ -165,24 +165,31 @@ def chi_square_columns(cleaned: DataFrame, roles: ColumnRoles, index: FrequencyI
 def association_study(cleaned: DataFrame, roles: ColumnRoles, chi_column: str = "gender") -> DataFrame:
     """Chi-square of one column per slot, numeric and category correlations, as one long table.
 
-    One set of dictionaries serves all three parts.
+    One set of dictionaries serves all three parts, which run concurrently.
     """
     index = text_index(cleaned, roles)
-    chi = chi_square_slots(cleaned, roles, [chi_column], index).select(
-        F.lit("chi_square").alias("measure"),
-        F.concat(F.lit(chi_column + "="), F.col("value")).alias("col_a"),
-        F.lit(roles.label).alias("col_b"),
-        F.col("statistic").alias("value"),
-        "dof",
-        "p_value",
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        chi_part = pool.submit(chi_square_slots, cleaned, roles, [chi_column], index)
+        numeric_part = pool.submit(corr_numeric, cleaned, roles, False, index)
+        category_part = pool.submit(corr_categorical, cleaned, roles, False, index)
+        chi = chi_part.result().select(
+            F.lit("chi_square").alias("measure"),
+            F.concat(F.lit(chi_column + "="), F.col("value")).alias("col_a"),
+            F.lit(roles.label).alias("col_b"),
+            F.col("statistic").alias("value"),
+            "dof",
+            "p_value",
+        )
+        numeric, category = numeric_part.result(), category_part.result()
+
     def corr_rows(df: DataFrame, measure: str) -> DataFrame:
         return df.select(
             F.lit(measure).alias("measure"), "col_a", "col_b", F.col("r").alias("value"),
             F.lit(None).cast("int").alias("dof"), F.lit(None).cast("double").alias("p_value"),
         )
-    return chi.unionByName(corr_rows(corr_numeric(cleaned, roles, index=index), "pearson_numeric")).unionByName(
-        corr_rows(corr_categorical(cleaned, roles, index=index), "pearson_category")
+
+    return chi.unionByName(corr_rows(numeric, "pearson_numeric")).unionByName(
+        corr_rows(category, "pearson_category")
     )
 
 
