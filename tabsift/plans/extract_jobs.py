@@ -34,11 +34,13 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One validation row per delivery: header check, data, short and long lines, re-delivery."""
     files, lines, columns = _inputs(spark, folder)
     return extracts.extract_inventory(files, lines, columns)
 
 
 def null_profile_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source_system, column, n_rows, n_null)`` over the parsed extract rows."""
     files, lines, columns = _inputs(spark, folder)
     return extracts.null_profile_by_source(files, lines, columns)
 

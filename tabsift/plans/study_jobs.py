@@ -56,16 +56,22 @@ def assemble_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_onehot(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table with ``features`` (one-hot blocks, then measures) and ``LabelInd``."""
     cleaned, r = _cleaned(spark, folder)
     return study.cleaned_encoder(cleaned, r).transform(cleaned)
 
 
 def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline table with ``features`` and ``LabelInd``.
+
+    ``features`` has 20 slots: the category indices, identifier first, then the measures.
+    """
     baseline, r = _baseline(spark, folder)
     return study.baseline_encoder(baseline, r).transform(baseline)
 
 
 def with_label_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table with each row's own label index (most frequent label 0.0)."""
     cleaned, r = _cleaned(spark, folder)
     return study.with_label_index(cleaned, r.label)
 
@@ -78,41 +84,49 @@ def feature_slot_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chi_square_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """``(slot, value, statistic, dof, p_value)``: one chi-square test per one-hot slot of gender against the label."""
     cleaned, r = _cleaned(spark, folder)
     return study.chi_square_slots(cleaned, r, ["gender"]).select("slot", "value", "statistic", "dof", "p_value")
 
 
 def chi_square_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """``(feature, statistic, dof, p_value)``: one chi-square test per category column against the label."""
     cleaned, r = _cleaned(spark, folder)
     return study.chi_square_columns(cleaned, r).select("feature", "statistic", "dof", "p_value")
 
 
 def chi_square_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """``(feature, slot, value, statistic, dof, p_value)``: per-slot tests of every category column."""
     cleaned, r = _cleaned(spark, folder)
     return study.chi_square_slots(cleaned, r).select("feature", "slot", "value", "statistic", "dof", "p_value")
 
 
 def corr_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """``(col_a, col_b, r)``: Pearson matrix of the three measures and the label index, 16 ordered pairs."""
     cleaned, r = _cleaned(spark, folder)
     return study.corr_numeric(cleaned, r)
 
 
 def corr_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """``(col_a, col_b, r)``: Pearson matrix of the 17 category indices (label last), 289 ordered pairs."""
     cleaned, r = _cleaned(spark, folder)
     return study.corr_categorical(cleaned, r)
 
 
 def corr_numeric_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict lower triangle of the numeric correlation matrix (6 pairs)."""
     cleaned, r = _cleaned(spark, folder)
     return study.corr_numeric(cleaned, r, triangle=True)
 
 
 def corr_categorical_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict lower triangle of the category-index correlation matrix (136 pairs)."""
     cleaned, r = _cleaned(spark, folder)
     return study.corr_categorical(cleaned, r, triangle=True)
 
 
 def association_study(spark: SparkSession, folder: str) -> DataFrame:
+    """``(measure, col_a, col_b, value, dof, p_value)``: gender chi-square per slot and both correlation matrices."""
     cleaned, r = _cleaned(spark, folder)
     return study.association_study(cleaned, r)
 
@@ -173,16 +187,19 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """``(variant, n_train, n_test, auc)`` of the cleaned branch; auc is balanced accuracy of 0/1 predictions."""
     r = roles(spark, folder)
     return study.metrics_frame(spark, [study.model_cleaned(subscribers(spark, folder), r)])
 
 
 def model_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """``(variant, n_train, n_test, auc)`` of the baseline branch; auc is balanced accuracy of 0/1 predictions."""
     r = roles(spark, folder)
     return study.metrics_frame(spark, [study.model_baseline(subscribers(spark, folder), r)])
 
 
 def compare_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+    """Both branches' held-out scores side by side, from one read of the raw table."""
     r = roles(spark, folder)
     return study.metrics_frame(spark, study.compare_preprocessing(subscribers(spark, folder), r))
 
@@ -202,6 +219,7 @@ def clean_and_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_study_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study; side outputs are written to a folder, the comparison rows are returned."""
     r = roles(spark, folder)
     runs, _ = study.full_study(subscribers(spark, folder), r)
     return study.metrics_frame(spark, runs)

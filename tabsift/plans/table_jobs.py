@@ -100,6 +100,7 @@ def deduplicate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, n_null)``: SQL NULLs per column of the raw table, all 21 columns from one aggregate."""
     return profile.null_profile(subscribers(spark, folder))
 
 
@@ -110,15 +111,18 @@ def null_profile_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, n_null)`` of the baseline branch; every count is 0 by construction."""
     r = roles(spark, folder)
     return profile.null_profile(recipe.baseline_table(subscribers(spark, folder), r))
 
 
 def column_max(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, max_value)``: greatest non-NULL text of every column in code-point order."""
     return profile.column_max(subscribers(spark, folder))
 
 
 def column_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, n_values, mean, mean_1dp)`` of each measure over the texts that parse as numbers."""
     r = roles(spark, folder)
     return profile.column_mean(subscribers(spark, folder), r.numeric, scale=1)
 
@@ -134,6 +138,7 @@ def value_counts_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_frequent(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, value, n)``: the most frequent non-NULL text of every column, ties to the smallest."""
     return profile.most_frequent(subscribers(spark, folder))
 
 
@@ -150,16 +155,19 @@ def category_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unparsable_numeric_values(spark: SparkSession, folder: str) -> DataFrame:
+    """``(column, value, n)``: measure texts that do not parse as numbers, with their counts."""
     r = roles(spark, folder)
     return profile.unparsable_values(subscribers(spark, folder), r.numeric)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table: the full recipe (label filter to outlier filter) with roles from the roles table."""
     r = roles(spark, folder)
     return recipe.clean_table(subscribers(spark, folder), r)
 
 
 def baseline_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline branch: complete raw rows whose measures parse, measures as float."""
     r = roles(spark, folder)
     return recipe.baseline_table(subscribers(spark, folder), r)
 
@@ -172,6 +180,7 @@ def contract_counts_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(stage, n)``: rows after each recipe stage (raw to cleaned) and in the baseline branch."""
     r = roles(spark, folder)
     raw = subscribers(spark, folder)
     stages = recipe.cleaning_stages(raw, r)
@@ -186,6 +195,7 @@ def senior_counts_around_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def around_filter(stages: recipe.CleaningStages, column: str) -> DataFrame:
+    """``(stage, position, value, n)`` of ``column`` rarest first, on the imputed and the cleaned table."""
     before = profile.value_counts_sorted(stages.imputed, column).select(F.lit("before").alias("stage"), "*")
     after = profile.value_counts_sorted(stages.cleaned, column).select(F.lit("after").alias("stage"), "*")
     return before.unionByName(after)

@@ -155,3 +155,12 @@ def test_chi_square_matches_brute_force(spark, data_root, scale):
         stat, dof = pearson_chi2([(x[r["feature"]] == r["value"], x["Label"]) for x in cleaned])
         assert r["dof"] == dof and r["statistic"] == pytest.approx(stat, rel=1e-9, abs=1e-9)
         assert r["p_value"] == pytest.approx(math.erfc(math.sqrt(stat / 2)), rel=1e-6, abs=1e-12)
+
+
+def test_command_line_runner_writes_a_job(spark, folder, tmp_path):
+    from tabsift.__main__ import main
+
+    out = str(tmp_path / "contracts")
+    main(["table_jobs.contract_counts_cleaned", folder, out])
+    written = {(r["Contract"], r["n"]) for r in spark.read.parquet(out).collect()}
+    assert written == {(r["Contract"], r["n"]) for r in table_jobs.contract_counts_cleaned(spark, folder).collect()}
