@@ -49,7 +49,11 @@ def mark_redeliveries(files: DataFrame) -> DataFrame:
 
 def extract_inventory(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One validation row per delivery; a header-only or empty file has zero counts."""
-    facts = line_facts(lines, columns)
+    return inventory_from_facts(files, line_facts(lines, columns))
+
+
+def inventory_from_facts(files: DataFrame, facts: DataFrame) -> DataFrame:
+    """Deliveries joined with their per-file facts, re-deliveries marked."""
     marked = mark_redeliveries(files.select("file_id", "file_name", "source_system", "received_at"))
     joined = marked.join(facts, "file_id", "left")
     return joined.select(

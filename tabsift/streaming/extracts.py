@@ -17,7 +17,8 @@ Sinks never delete anything:
   tagged with the batch id, to a change log; :func:`read_changelog` returns
   the latest row per key;
 * :func:`validate_arrivals` appends one validation row per file and skips a
-  batch whose rows are already committed, so a replayed batch adds nothing.
+  batch whose rows are already committed, so a replayed batch adds nothing;
+  it reads lines, not whole files, and finds each header by read order.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsift.operators import extracts
-from tabsift.sources.csv_text import CSV_OPTIONS, string_schema
+from tabsift.sources.csv_text import CSV_OPTIONS, field_count, string_schema
 
 DELIVERY_PATTERN = r"file_id=([0-9]+)"
 
@@ -56,27 +57,49 @@ def extract_rows(
     return stream.select(*columns, delivery_id().alias("file_id"))
 
 
-def extract_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming landed files, one row per file: ``file_id`` and its full text.
-
-    Validation needs a file's line order (its header is line 0), so each file
-    is read as one value; an extract is bounded by what one export writes.
-    """
+def extract_lines(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Streaming physical lines of landed files: ``file_id``, ``line`` and where the line's split starts."""
     stream = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(landing)
     )
-    return stream.select(delivery_id().alias("file_id"), F.col("value").alias("text"))
+    return stream.select(
+        delivery_id().alias("file_id"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
 
+def line_facts_in_order(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per-file header check and line counts from unnumbered lines, in one aggregation.
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_id, line_no, line)`` from ``(file_id, text)``; the final line break ends the last line."""
-    body = F.regexp_replace("text", r"\n\z", "")
-    return files.select("file_id", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")).select(
-        "file_id", F.col("line_no").cast("long"), "line"
+    A file's header is its first line: the line with the smallest
+    ``monotonically_increasing_id`` in the split that starts at byte 0, since
+    a split is read in order by one task. The header is picked with
+    ``min_by`` and taken back out of the counts, so no file is ever held whole.
+    """
+    width = len(columns)
+    header_text = ",".join(columns)
+    fields = field_count("line")
+    tagged = lines.select(
+        "file_id", "line", fields.alias("_fields"),
+        F.when(F.col("block_start") == 0, F.monotonically_increasing_id()).alias("_order"),
+    )
+    per_file = tagged.groupBy("file_id").agg(
+        F.min_by(F.struct("line", "_fields"), "_order").alias("_head"),
+        F.count_if(F.col("line") != "").alias("_nonempty"),
+        F.count_if((F.col("line") != "") & (F.col("_fields") < width)).alias("_short"),
+        F.count_if((F.col("line") != "") & (F.col("_fields") > width)).alias("_long"),
+    )
+    head_counts = F.col("_head.line") != ""
+    return per_file.select(
+        "file_id",
+        (F.col("_head.line") == F.lit(header_text)).alias("header_ok"),
+        (F.col("_nonempty") - head_counts.cast("long")).alias("n_data_lines"),
+        (F.col("_short") - (head_counts & (F.col("_head._fields") < width)).cast("long")).alias("n_short"),
+        (F.col("_long") - (head_counts & (F.col("_head._fields") > width)).cast("long")).alias("n_long"),
     )
 
 
@@ -177,9 +200,9 @@ def validate_arrivals(
         s = batch.sparkSession
         if _committed(s, output, batch_id):
             return
-        lines = file_lines(batch)
-        arrived = deliveries.join(batch.select("file_id").distinct(), "file_id")
-        current = extracts.extract_inventory(arrived, lines, columns)
+        facts = line_facts_in_order(batch, columns)
+        arrived = deliveries.join(facts.select("file_id"), "file_id")
+        current = extracts.inventory_from_facts(arrived, facts)
         written = _written(s, output)
         if written is not None:
             earlier = written.where(F.col("batch_id") < batch_id).select("file_name").distinct()
@@ -192,4 +215,4 @@ def validate_arrivals(
             "append"
         ).parquet(output)
 
-    return _start(extract_files(spark, landing, files_per_trigger), checkpoint, write, "append", once)
+    return _start(extract_lines(spark, landing, files_per_trigger), checkpoint, write, "append", once)

@@ -127,3 +127,30 @@ def test_source_jobs_match_python(spark, data_root, scale):
     got = {(r["source_system"], r["column"], r["value"]): r["n"]
            for r in extract_jobs.unparsable_numeric_by_source(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_line_facts_from_unnumbered_lines(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from tabsift.operators.extracts import line_facts
+    from tabsift.streaming.extracts import delivery_id, line_facts_in_order
+
+    folder = f"{data_root}/{scale}"
+    columns = list(roles(spark, folder).columns)
+    lines = read_table(spark, folder, "export_lines")
+    target = tempfile.mkdtemp(prefix="landed-lines-", dir="/tmp")
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+     .select("file_id", "line").write.partitionBy("file_id").text(f"{target}/landing"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        raw = spark.read.option("recursiveFileLookup", "true").text(f"{target}/landing")
+        assert raw.rdd.getNumPartitions() > 3
+        unnumbered = raw.select(delivery_id().alias("file_id"), F.col("value").alias("line"),
+                                F.col("_metadata.file_block_start").alias("block_start"))
+        got = sorted(tuple(r) for r in line_facts_in_order(unnumbered, columns).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted(tuple(r) for r in line_facts(lines, columns).collect())
+    assert got == want
