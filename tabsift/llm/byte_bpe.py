@@ -18,6 +18,7 @@ import os
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Matches up to this many bytes are merged directly.
 LEAF_BYTES = 24
-#: Encoded matches a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Encoded matches a worker remembers: the first it meets, which frequent ones are among (about 150 MB).
+REMEMBERED = 700_000
+NO_RANK = 1 << 60
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -54,13 +56,11 @@ class Encoder(dict):
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def __missing__(self, match: str) -> list[int]:
+    def __missing__(self, match: str) -> tuple[int, ...]:
         data = match.encode()
         known = self.ranks.get(data)
-        ids = self.encode_tree(data) if known is None else [known]
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(data) <= 64:
+        ids = tuple(self.encode_tree(data)) if known is None else (known,)
+        if len(self) < REMEMBERED and len(data) <= 64:
             self[match] = ids
         return ids
 
@@ -89,18 +89,19 @@ class Encoder(dict):
         """Merge the neighbours of lowest rank, leftmost first, until none can be merged."""
         rank_of = self.ranks.get
         parts = [data[i:i + 1] for i in range(len(data))]
-        pairs = [rank_of(data[i:i + 2]) for i in range(len(data) - 1)]
-        while True:
-            best = min((rank for rank in pairs if rank is not None), default=None)
-            if best is None:
-                return [self.ranks[part] for part in parts]
+        pairs = [rank_of(data[i:i + 2], NO_RANK) for i in range(len(data) - 1)]
+        while pairs:
+            best = min(pairs)
+            if best == NO_RANK:
+                break
             i = pairs.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            merged = parts[i] = parts[i] + parts.pop(i + 1)
             del pairs[i]
             if i:
-                pairs[i - 1] = rank_of(parts[i - 1] + parts[i])
+                pairs[i - 1] = rank_of(parts[i - 1] + merged, NO_RANK)
             if i < len(pairs):
-                pairs[i] = rank_of(parts[i] + parts[i + 1])
+                pairs[i] = rank_of(merged + parts[i + 1], NO_RANK)
+        return [self.ranks[part] for part in parts]
 
 
 @lru_cache(maxsize=2)
@@ -124,8 +125,9 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(column: pa.Array) -> pa.Array:
-        work = encoder(ranks)
-        return pa.array((work.decode(ids.as_py() or ()) for ids in column), type=pa.binary())
+        work, flat = encoder(ranks), column.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array((work.decode(flat[a:b]) for a, b in zip([0, *ends], ends)), type=pa.binary())
 
     return token_bytes(ids)
 
