@@ -99,8 +99,15 @@ def pearson(df: DataFrame, columns: Sequence[str], triangle: bool = False) -> Da
     if len(cols) <= SMALL_MATRIX:
         matrix = _pairwise(x, cols)
     else:
-        has_null = x.where(_any_null(cols)).limit(1).count() > 0
-        matrix = _pairwise(x, cols) if has_null else _gramian(x, cols)
+        facts = x.agg(F.count(F.lit(1)).alias("n"), *[
+            F.struct(F.count(c), F.min(c) == F.max(c)).alias(f"_c{i}") for i, c in enumerate(cols)]).first()
+        if any(facts[f"_c{i}"][0] < facts["n"] for i in range(len(cols))):
+            matrix = _pairwise(x, cols)
+        elif facts["n"] < 2:
+            matrix = {}
+        else:
+            constant = {i for i in range(len(cols)) if facts[f"_c{i}"][1]}
+            matrix = {ij: None if constant & {*ij} else r for ij, r in _gramian(x, cols).items()}
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
@@ -116,13 +123,6 @@ SMALL_MATRIX = 6
 PAIRS_PER_JOB = 20
 
 
-def _any_null(cols: Sequence[str]):
-    cond = F.col(cols[0]).isNull()
-    for c in cols[1:]:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 def _pairwise(x: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], float | None]:
     """r per pair (i >= j) over rows where both values are present; NULL when undefined."""
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1)]

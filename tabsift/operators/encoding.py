@@ -35,12 +35,12 @@ from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
 from tabsift.session import materialize
 
-# Dictionaries with at most this many (column, value) entries in all are gathered.
+# Dictionaries with at most this many entries are ranked by one window a column; a column with more cannot be listed.
 SMALL_DICTIONARY = 100_000
 # A gathered column dictionary this short is applied as a constant map inside the projection.
 LITERAL_MAP = 1_000
-# Per-column dictionaries up to this size are broadcast when joined.
-BROADCAST_ROWS = 200_000
+# Per-column dictionaries up to this size in bytes are broadcast when joined.
+BROADCAST_BYTES = 32 << 20
 # A value holding at least 1/HOT_FRACTION of all rows is salted when joined.
 HOT_FRACTION = 2_000
 
@@ -59,13 +59,13 @@ class FrequencyIndex:
     rows: int
     suffix: str = "_idx"
     local: dict[str, list[str]] = field(default_factory=dict)
-    gathered: bool = False
+    text_bytes: dict[str, int] = field(default_factory=dict)
 
     def values(self, column: str) -> list[str]:
-        """Values of ``column`` in index order; only for dictionaries that passed the size check."""
+        """Values of ``column`` in index order; refused for a column with over ``SMALL_DICTIONARY`` of them."""
         if column in self.local:
             return self.local[column]
-        if not self.gathered:
+        if self.sizes.get(column, 0) > SMALL_DICTIONARY:
             raise ValueError(f"dictionary of {column!r} is too large to list")
         rows = self.dictionary.where(F.col("column") == column).orderBy("idx").select("value").collect()
         return [r["value"] for r in rows]
@@ -93,14 +93,14 @@ class FrequencyIndex:
         name = c + self.suffix
         d = self.dictionary.where(F.col("column") == c)
         cols = [*df.columns, name]
-        if self.sizes.get(c, 0) <= BROADCAST_ROWS:
+        if self.text_bytes.get(c, 0) + 16 * self.sizes.get(c, 0) <= BROADCAST_BYTES:
             small = F.broadcast(d.select(F.col("value").alias("_v"), F.col("idx").alias(name)))
             return df.join(small, df[c] == small["_v"], "left").select(*cols)
         # Large dictionary: salt the few hot values so no single task gets their rows.
         threshold = max(1, self.rows // HOT_FRACTION)
         hot = [r["value"] for r in d.where(F.col("n") >= threshold).select("value").collect()]
         buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        salt = F.when(F.col(c).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0))
+        salt = F.when(F.col(c).isNull() | F.col(c).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0))
         left = df.withColumn("_salt", salt.cast("int"))
         right = d.select(
             F.col("value").alias("_v"),
@@ -136,18 +136,17 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
         dictionary = materialize(
             ranked.select("column", "value", "n", F.col("_pos").cast("double").alias("idx")), "dictionary"
         )
-    summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).collect()
+    summary = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows"),
+                                               F.sum(F.octet_length("value")).alias("bytes")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: r["k"] for r in summary})
     rows_total = max([r["rows"] for r in summary], default=0)
-    local: dict[str, list[str]] = {}
-    if small:
-        short = [c for c in columns if sizes[c] <= LITERAL_MAP]
-        local = {c: [] for c in short}
-        if short:
-            for r in dictionary.where(F.col("column").isin(short)).orderBy("column", "idx").collect():
-                local[r["column"]].append(r["value"])
-    return FrequencyIndex(dictionary, sizes, rows_total, suffix, local, gathered=small)
+    short = [c for c in columns if sizes[c] <= LITERAL_MAP]
+    local: dict[str, list[str]] = {c: [] for c in short}
+    if short:
+        for r in dictionary.where(F.col("column").isin(short)).orderBy("column", "idx").collect():
+            local[r["column"]].append(r["value"])
+    return FrequencyIndex(dictionary, sizes, rows_total, suffix, local, {r["column"]: r["bytes"] for r in summary})
 
 
 def one_hot(index_col: str | Column, k: int) -> Column:

@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -62,7 +64,10 @@ def fit_logistic(
                     standardization=True, threshold=0.5)
     settings.update(params)
     vec = df.select(_as_vector(df, features).alias("_features"), F.col(label).cast("double").alias("_label"))
-    return LogisticRegression(featuresCol="_features", labelCol="_label", **settings).fit(vec)
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", **settings).fit(vec)
+    if model.hasSummary and model.summary.totalIterations >= settings["maxIter"]:
+        warnings.warn(f"the fit stopped at its limit of {settings['maxIter']} iterations", stacklevel=2)
+    return model
 
 
 def predict(model: LogisticRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
@@ -134,6 +139,6 @@ def auc_binned(
     scored = df.select(s.cast("double").alias("_s"), F.col(label)).where(F.col("_s").isNotNull())
     probs = [i / bins for i in range(1, bins)]
     cuts = scored.approxQuantile("_s", probs, relative_error)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin", handleInvalid="keep").transform(scored)
     return _auc_from_groups(_counts_by(binned, F.col("_bin"), label), "_score")

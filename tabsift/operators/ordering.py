@@ -7,8 +7,8 @@ otherwise. :func:`running_totals` therefore checks the row count first:
 * up to ``small_rows`` rows: one ordinary window (bounded by the check);
 * beyond: range-partition by the order, write the rows with their partition
   id to the checkpoint folder so the ids are stable, total each partition (one row per partition), turn the totals into
-  offsets on that tiny table, broadcast them and add a per-partition running
-  sum. Every step is distributed; only ``#partitions`` rows are ever gathered.
+  offsets on that table, join them and add a per-partition running sum. Every
+  step is distributed.
 
 The order must be total (no two rows equal on the order columns) for the
 result to be deterministic; callers order by a key plus a tie-breaker.
@@ -17,6 +17,8 @@ result to be deterministic; callers order by a key plus a tie-breaker.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,7 @@ def running_totals(
     """
     small_rows = SMALL_ROWS if small_rows is None else small_rows
     keys = [_sort_key(c) for c in [*partition_by, *order]]
+    df = materialize(df, "to-order")
     n_rows = df.count()
     if n_rows <= small_rows:
         w = Window.partitionBy(*partition_by).orderBy(*[_sort_key(c) for c in order])
@@ -73,7 +76,10 @@ def running_totals(
         .orderBy(*[_sort_key(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = ranged.join(F.broadcast(offsets), ["_part", *grp])
+    # NULL is a group like any other, so the groups are compared NULL-safely.
+    offsets = offsets.withColumnsRenamed({c: "_of_" + c for c in ["_part", *grp]})
+    same = [F.col(c).eqNullSafe(F.col("_of_" + c)) for c in ["_part", *grp]]
+    joined = ranged.join(offsets, reduce(and_, same))
     return joined.select(
         *df.columns,
         *[(F.col("_off_" + c) + F.coalesce(F.sum(c).over(w_in), F.lit(0))).alias(prefix + c) for c in sums],

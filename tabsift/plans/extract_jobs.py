@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsift.operators import extracts
 from tabsift.operators.association import rarer_label
-from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles
+from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles, subscribers
 from tabsift.session import checkpoint_dir
 from tabsift.sources.csv_text import read_csv
 from tabsift.sources.tables import read_table
@@ -46,11 +46,15 @@ def null_profile_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_share_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Per exporting system: parsed rows, unlabelled rows and the share of labelled rows with the rarer label."""
+    """Per exporting system: parsed rows, unlabelled rows and the share of labelled rows with the rarer label.
+
+    The rarer label is that of the subscriber table; the text ``NA`` in an extract is no label.
+    """
     files, lines, columns = _inputs(spark, folder)
     label = roles(spark, folder).label
     rows = extracts.parsed_rows(lines, columns, keep=("file_id",))
-    return extracts.label_share_by_source(files, rows, label, rarer_label(rows, label))
+    rows = rows.withColumn(label, F.when(F.col(label) != "NA", F.col(label)))
+    return extracts.label_share_by_source(files, rows, label, rarer_label(subscribers(spark, folder), label))
 
 
 def unparsable_numeric_by_source(spark: SparkSession, folder: str) -> DataFrame:

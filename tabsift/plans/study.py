@@ -236,22 +236,16 @@ def clean_and_profile(raw: DataFrame, roles: ColumnRoles, folder: str | None = N
 
 
 def full_study(raw: DataFrame, roles: ColumnRoles, folder: str | None = None) -> tuple[list[BranchRun], Profiles]:
-    """Profile and clean, test association, then train and score both branches.
-
-    The baseline branch needs none of the cleaned side, so it runs in a second
-    thread while the cleaned side is profiled, tested and fitted.
-    """
+    """Profile and clean, test association, then train and score both branches, in this order."""
     spark = raw.sparkSession
     folder = folder or _study_folder(spark)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        baseline = pool.submit(model_baseline, raw, roles)
-        cleaned, profiles = clean_and_profile(raw, roles, folder)
-        cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write(association_study(cleaned, roles), folder, "association_study", profiles)
-            cleaned_run = run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
-        finally:
-            cleaned.unpersist()
-        runs = [cleaned_run, baseline.result()]
+    cleaned, profiles = clean_and_profile(raw, roles, folder)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write(association_study(cleaned, roles), folder, "association_study", profiles)
+        cleaned_run = run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
+    finally:
+        cleaned.unpersist()
+    runs = [cleaned_run, model_baseline(raw, roles)]
     _write(metrics_frame(spark, runs), folder, "compare_preprocessing", profiles)
     return runs, profiles

@@ -163,12 +163,16 @@ def auc_probability_binned(spark: SparkSession, folder: str) -> DataFrame:
     return auc_binned(_label_index(cleaned, r.label), study.LABEL_INDEX, score, bins=1000)
 
 
+#: Settings that take the fit to the largest likelihood, within 0.001 of each probability.
+TO_THE_MAXIMUM = {"tol": 1e-10, "maxIter": 500}
+
+
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted model of the cleaned branch as ``(term, coefficient)``: intercept, then one per slot."""
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
     encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX)
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **TO_THE_MAXIMUM)
     names = [f"{c}={v}" if v is not None else c for _, c, v, _ in encoder.slot_map()]
     rows = [("intercept", -1, float(model.intercept))]
     rows += [(n, i, float(w)) for i, (n, w) in enumerate(zip(names, model.coefficients.toArray()))]
@@ -180,7 +184,7 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
     encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX)
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **TO_THE_MAXIMUM)
     test = encoded.where(F.col("split") == "test")
     scored = predict(model, test, "features")
     return scored.select(*cleaned.columns, study.LABEL_INDEX, "probability", "prediction")

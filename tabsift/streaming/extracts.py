@@ -122,8 +122,6 @@ def ingest(
 
 def _changelog_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if _committed(batch.sparkSession, output, batch_id):
-            return
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
     return write
@@ -139,13 +137,17 @@ def _written(spark: SparkSession, output: str) -> DataFrame | None:
         raise
 
 
-def _committed(spark: SparkSession, output: str, batch_id: int) -> bool:
-    existing = _written(spark, output)
-    return existing is not None and existing.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def read_inventory(spark: SparkSession, output: str) -> DataFrame:
+    """The validation rows that :func:`validate_arrivals` wrote, each file once even if its batch was replayed."""
+    return spark.read.parquet(output).drop("batch_id").dropDuplicates(["file_id"])
 
 
 def read_changelog(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest value of each key across the change log's batches."""
+    """The latest value of each key across the change log's batches.
+
+    A batch that stopped half-written is appended again in full when it is
+    replayed; its rows are equal, so reading the latest value settles both.
+    """
     log = spark.read.parquet(output)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v").getField(v).alias(v) for v in values])
@@ -198,8 +200,6 @@ def validate_arrivals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if _committed(s, output, batch_id):
-            return
         facts = line_facts_in_order(batch, columns)
         arrived = deliveries.join(facts.select("file_id"), "file_id")
         current = extracts.inventory_from_facts(arrived, facts)

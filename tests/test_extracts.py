@@ -104,19 +104,14 @@ def test_source_jobs_match_python(spark, data_root, scale):
     parsed = [(r["file_id"], python_fields(r["line"], len(columns)))
               for r in read_table(spark, folder, "export_lines").collect() if r["line_no"] > 0 and r["line"] != ""]
     parsed = [(system[f], dict(zip(columns, v))) for f, v in parsed if f in system]
-    labels = {}
-    for _, row in parsed:
-        if row["Label"] is not None:
-            labels[row["Label"]] = labels.get(row["Label"], 0) + 1
-    positive = sorted(labels, key=lambda v: (labels[v], [-ord(ch) for ch in v] + [1]))[0]
     got = {r["source_system"]: r for r in extract_jobs.label_share_by_source(spark, folder).collect()}
     for s in set(x[0] for x in parsed):
         mine = [row for src, row in parsed if src == s]
-        labelled = [row for row in mine if row["Label"] is not None]
-        assert got[s]["positive_label"] == positive
+        labelled = [row for row in mine if row["Label"] not in (None, "NA")]
+        assert got[s]["positive_label"] == "Yes"
         assert (got[s]["n_rows"], got[s]["n_unlabelled"]) == (len(mine), len(mine) - len(labelled))
         assert got[s]["positive_share"] == pytest.approx(
-            sum(row["Label"] == positive for row in labelled) / len(labelled))
+            sum(row["Label"] == "Yes" for row in labelled) / len(labelled))
     number = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
     want = {}
     for s, row in parsed:

@@ -138,7 +138,8 @@ def test_large_dictionary_path_matches_small(spark, monkeypatch):
     small = encoding.fit_frequency_index(df, ["x"])
     expected = {r["x"]: r["x_idx"] for r in small.transform(df, ["x"]).distinct().collect()}
     monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 0)
-    monkeypatch.setattr(encoding, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(encoding, "LITERAL_MAP", 0)
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
     large = encoding.fit_frequency_index(df, ["x"])
     assert not large.local
