@@ -141,7 +141,7 @@ def _surroundings(bits: int, bins: int):
     def flush(first: dict, known: list) -> pa.RecordBatch:
         rows = [(anchor % bins, anchor, *at, before, after, None) for (anchor, before, after), at in first.items()]
         if known:
-            rows.append((known[0][0] % bins, None, None, None, None, None, np.array(known, dtype=np.int64).tobytes()))
+            rows.append((known[0][0] % bins, None, None, None, None, None, merged(np.array(known, dtype=np.int64)).tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +178,18 @@ def _surroundings(bits: int, bins: int):
     return cut
 
 
+def merged(spans: np.ndarray) -> np.ndarray:
+    """Rows (document, start, end) with those that overlap or touch joined."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    if not len(spans):
+        return spans
+    shift = np.cumsum(np.append(False, spans[1:, 0] != spans[:-1, 0])).astype(np.int64) << 40
+    reach = np.maximum.accumulate(spans[:, 2] + shift)
+    first = np.flatnonzero(np.append(True, (spans[1:, 1] + shift[1:] > reach[:-1])))
+    last = np.append(first[1:], len(spans)) - 1
+    return np.stack([spans[first, 0], spans[first, 1], reach[last] - shift[last]], axis=1)
+
+
 def hash_bytes(string: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(string, digest_size=7).digest(), "big")
 
@@ -222,7 +234,7 @@ def maximal_repeats(occurrences: list[tuple[bytes, bytes, int, int]]) -> Iterato
 
 
 def _find_repeats(table: pa.Table) -> pa.Table:
-    """For each later occurrence of an anchor's repeats, the bytes they cover: one span, since all hold the anchor."""
+    """The bytes covered by later occurrences of repeats. Those around one anchor make one span, since all hold it."""
     by_anchor: dict[int, list] = {}
     spans = [np.zeros((0, 3), dtype=np.int64)]
     for anchor, doc, place, before, after, known in zip(*[
@@ -244,7 +256,7 @@ def _find_repeats(table: pa.Table) -> pa.Table:
         if covered:
             spans.append(np.array([(doc, place - before, place + after)
                                    for (doc, place), (before, after) in covered.items()], dtype=np.int64))
-    return pa.table(dict(zip(("doc", "start", "end"), np.concatenate(spans).T)))
+    return pa.table(dict(zip(("doc", "start", "end"), merged(np.concatenate(spans)).T)))
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
