@@ -69,8 +69,8 @@ _PIECE = "slice int, docs binary, known binary, known_owners binary, owners bina
 
 
 def _key(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The top 32 + bits bits: the slice, and 32 bits that tell its anchors apart."""
-    return (hashes >> np.uint64(32 - bits)).astype(np.int64)
+    """32 + bits bits: the slice, and 32 bits that tell its anchors apart. Anchors have small hashes, so they are mixed anew."""
+    return (fp.mix(hashes) >> np.uint64(32 - bits)).astype(np.int64)
 
 
 def _cut_by_anchor(bits: int):
@@ -81,16 +81,19 @@ def _cut_by_anchor(bits: int):
         several = np.diff(np.append(starts, len(keys))) > 1
         known = np.repeat(several, np.diff(np.append(starts, len(keys))))
         single, repeated = starts[~several], starts[several]
-        names = np.array(docs, dtype=np.int64)
-        home = int(np.abs(names.sum())) % (1 << bits)
+        names, known = np.array(docs, dtype=np.int64), np.flatnonzero(known)
         edges = np.arange((1 << bits) + 1, dtype=np.int64) << 32
         cut, cut_repeated = np.searchsorted(keys[single], edges), np.searchsorted(keys[repeated], edges)
+        share = np.linspace(0, len(known), (1 << bits) + 1).astype(np.int64)  # settled already, so any slice may carry them
         rows = []
         for i in range(1 << bits):
             one, more = single[cut[i]:cut[i + 1]], repeated[cut_repeated[i]:cut_repeated[i + 1]]
-            rows.append((i, names.tobytes(), keys[known].tobytes() if i == home else b"",
-                         owners[known].tobytes() if i == home else b"", owners[one].tobytes(),
-                         keys[one].astype(np.uint32).tobytes(), keys[more].astype(np.uint32).tobytes()))
+            settled = known[share[i]:share[i + 1]]
+            held, owner = np.unique(owners[np.append(settled, one)], return_inverse=True)
+            owner = owner.astype(np.uint16)
+            rows.append((i, names[held].tobytes(), keys[settled].tobytes(), owner[:len(settled)].tobytes(),
+                         owner[len(settled):].tobytes(), keys[one].astype(np.uint32).tobytes(),
+                         keys[more].astype(np.uint32).tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(zip(*rows))],
             [field.split()[0] for field in _PIECE.split(", ")])
