@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.numbers import parse_number
@@ -109,6 +109,12 @@ class Imputation:
     fills: dict[str, str | None]
     n_missing: dict[str, int] = field(default_factory=dict)
 
+    def fills_cell(self, column: str) -> Column:
+        """Whether :meth:`transform` replaces a row's value in ``column``; never where there is nothing to fill with."""
+        if self.fills.get(column) is None:
+            return F.lit(False)
+        return (parse_number(column) if self.strategies[column] == "mean" else F.col(column)).isNull()
+
     def transform(self, df: DataFrame, numeric_type: str = "float") -> DataFrame:
         """Fill NULLs; ``mean`` columns become ``numeric_type`` with unparsable text filled too."""
         out = {}

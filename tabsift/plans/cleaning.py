@@ -95,6 +95,24 @@ def clean_table(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> DataFrame
     return cleaning_stages(raw, roles, scale).cleaned
 
 
+def fill_impact(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> DataFrame:
+    """``(column, fill_value, n_filled, n_rows)``: cleaned rows whose value in a column came from a fill.
+
+    Filling can make several rows equal. The row they become counts as filled
+    only where all of them lacked a value.
+    """
+    labelled = materialize(labelled_distinct(raw, roles), "labelled_distinct")
+    fills = fit_fills(labelled, roles, scale)
+    flags = {c: f"_filled_{i}" for i, c in enumerate(labelled.columns)}
+    flagged = labelled.withColumns({flag: fills.fills_cell(c) for c, flag in flags.items()})
+    merged = fills.transform(flagged).groupBy(*flags).agg(*[F.bool_and(flag).alias(flag) for flag in flags.values()])
+    counts = apply_bounds(merged, roles).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(flag).alias(flag) for flag in flags.values()])
+    return counts.select("n_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(fills.fills.get(c)).cast("string").alias("fill_value"), F.col(flag).alias("n_filled"))
+        for c, flag in flags.items()])).alias("_c")).select("_c.*", "n_rows")
+
+
 def baseline_table(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Complete raw rows whose measures parse; measures as 32-bit floats."""
     complete = drop_missing(raw, how="any")

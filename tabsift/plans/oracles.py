@@ -170,6 +170,18 @@ IMPUTE_FILL_VALUES_SQL = RECIPE_CTE + _union([
      f"count(*) FILTER (WHERE {_q(c)} IS NULL) AS n_missing FROM l")
     for c in CLEAN_COLUMNS
 ])
+_LACKS = {c: f"{num('l.' + _q(c)) if c in NUMERIC else 'l.' + _q(c)} IS NULL AND f.{_q(c)} IS NOT NULL" for c in CLEAN_COLUMNS}
+_FILL_TEXT = {c: f"CAST(CAST(f.{_q(c)} AS DECIMAL(38,1)) AS VARCHAR)" if c in NUMERIC else f"f.{_q(c)}" for c in CLEAN_COLUMNS}
+FILL_IMPACT_SQL = RECIPE_CTE + f""", merged AS (
+  SELECT {", ".join(f"bool_and(lacks_{i}) AS lacks_{i}" for i in range(len(CLEAN_COLUMNS)))}
+  FROM (SELECT {_IMPUTED_EXPRS}, {", ".join(f"{_LACKS[c]} AS lacks_{i}" for i, c in enumerate(CLEAN_COLUMNS))} FROM l CROSS JOIN f)
+  WHERE {num(_q(BOUND[0]))} < {BOUND[1]}
+  GROUP BY {", ".join(_q(c) for c in CLEAN_COLUMNS)}
+)
+""" + _union([
+    f"SELECT '{c}' AS \"column\", (SELECT {_FILL_TEXT[c]} FROM f) AS fill_value, "
+    f"count(*) FILTER (WHERE lacks_{i}) AS n_filled, count(*) AS n_rows FROM merged"
+    for i, c in enumerate(CLEAN_COLUMNS)])
 DEDUPLICATE_SQL = "SELECT DISTINCT * FROM subscriber_rows"
 COLUMN_MAX_SQL = _union([f"SELECT '{c}' AS \"column\", max({_q(c)}) AS max_value FROM subscriber_rows" for c in COLUMNS])
 COLUMN_MEAN_SQL = _union([
@@ -330,6 +342,7 @@ def oracle_queries() -> dict[str, str]:
         "impute_mean": IMPUTE_MEAN_SQL,
         "impute_mode": IMPUTE_MODE_SQL,
         "impute_fill_values": IMPUTE_FILL_VALUES_SQL,
+        "fill_impact": FILL_IMPACT_SQL,
         "deduplicate": DEDUPLICATE_SQL,
         "column_max": COLUMN_MAX_SQL,
         "column_mean": COLUMN_MEAN_SQL,

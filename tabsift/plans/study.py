@@ -62,57 +62,60 @@ class BranchRun:
     variant: str
     n_train: int
     n_test: int
-    auc_prediction: float | None
-    auc_probability: float | None
+    auc: float | None
 
 
-def run_branch(df: DataFrame, encoder: Encoder, variant: str) -> BranchRun:
+#: Area under the curve by the column it scores: the 0/1 prediction or the probability.
+SCORES = {"prediction": auc_from_predictions, "probability": auc_exact}
+
+
+def run_branch(df: DataFrame, encoder: Encoder, variant: str, score: str = "prediction") -> BranchRun:
     """Encode, split, fit on train rows and score test rows of one branch."""
-    encoded = split_rows(encoder.transform(df), key=list(df.columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = split_rows(encoder.transform(df), key=list(df.columns)).select("features", LABEL_INDEX, "split")
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["split"]: r["n"] for r in encoded.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         train = encoded.where(F.col("split") == "train")
         test = encoded.where(F.col("split") == "test")
         model = fit_logistic(train, "features", LABEL_INDEX)
         scored = predict(model, test, "features")
-        by_pred = auc_from_predictions(scored, LABEL_INDEX, "prediction").collect()[0]
-        by_prob = auc_exact(scored, LABEL_INDEX, "probability").collect()[0]
+        auc = SCORES[score](scored, LABEL_INDEX, score).first()["auc"]
     finally:
         encoded.unpersist()
-    return BranchRun(variant, counts.get("train", 0), counts.get("test", 0), by_pred["auc"], by_prob["auc"])
+    return BranchRun(variant, counts.get("train", 0), counts.get("test", 0), auc)
 
 
-def metrics_frame(spark, runs: list[BranchRun], score: str = "auc_prediction") -> DataFrame:
-    rows = [(r.variant, r.n_train, r.n_test, getattr(r, score)) for r in runs]
+def metrics_frame(spark, runs: list[BranchRun]) -> DataFrame:
+    rows = [(r.variant, r.n_train, r.n_test, r.auc) for r in runs]
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
-def model_cleaned(raw: DataFrame, roles: ColumnRoles) -> BranchRun:
+def model_cleaned(raw: DataFrame, roles: ColumnRoles, score: str = "prediction") -> BranchRun:
     """Persist the cleaned table once; the encoder fit, the encoding and the fit all read it."""
     cleaned = recipe.clean_table(raw, roles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned")
+        return run_branch(cleaned, cleaned_encoder(cleaned, roles), "cleaned", score)
     finally:
         cleaned.unpersist()
 
 
-def model_baseline(raw: DataFrame, roles: ColumnRoles) -> BranchRun:
+def model_baseline(raw: DataFrame, roles: ColumnRoles, score: str = "prediction") -> BranchRun:
     baseline = recipe.baseline_table(raw, roles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return run_branch(baseline, baseline_encoder(baseline, roles), "baseline")
+        return run_branch(baseline, baseline_encoder(baseline, roles), "baseline", score)
     finally:
         baseline.unpersist()
 
 
-def compare_preprocessing(raw: DataFrame, roles: ColumnRoles) -> list[BranchRun]:
+def compare_preprocessing(raw: DataFrame, roles: ColumnRoles, score: str = "prediction") -> list[BranchRun]:
     """Both branches from the same raw rows, fitted concurrently.
 
     The branches share nothing but the input, and an iterative fit runs many
     small jobs; submitting both from two threads lets the scheduler overlap them.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cleaned = pool.submit(model_cleaned, raw, roles)
-        baseline = pool.submit(model_baseline, raw, roles)
+        cleaned = pool.submit(model_cleaned, raw, roles, score)
+        baseline = pool.submit(model_baseline, raw, roles, score)
         return [cleaned.result(), baseline.result()]
 
 

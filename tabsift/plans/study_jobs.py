@@ -211,8 +211,7 @@ def compare_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 def model_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Both branches scored by the exact ROC area of their class-1 probability."""
     r = roles(spark, folder)
-    runs = study.compare_preprocessing(subscribers(spark, folder), r)
-    return study.metrics_frame(spark, runs, score="auc_probability")
+    return study.metrics_frame(spark, study.compare_preprocessing(subscribers(spark, folder), r, score="probability"))
 
 
 def clean_and_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,11 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.clean_table(subscribers(spark, folder), r)
 
 
+def fill_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cleaned rows owe each column's value to a fill, to judge how much imputation shapes the model."""
+    return recipe.fill_impact(subscribers(spark, folder), roles(spark, folder))
+
+
 def baseline_table(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline branch: complete raw rows whose measures parse, measures as float."""
     r = roles(spark, folder)

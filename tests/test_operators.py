@@ -270,3 +270,14 @@ def test_label_rates_and_profiles(spark):
     assert nulls == {"x": 1, "Label": 0}
     ranked = profile.value_counts_sorted(df, "x").collect()
     assert [(r["position"], r["value"], r["n"]) for r in ranked] == [(1, None, 1), (2, "b", 1), (3, "a", 2)]
+
+
+def test_fill_impact_counts_hand_made_rows(spark):
+    """Rows made up for the test: the second becomes equal to the first by filling, so its value isn't from a fill alone."""
+    raw = spark.createDataFrame(
+        [("i1", "b", "1", "Yes"), ("i2", None, "1", "Yes"), ("i3", None, "x", "No"), ("i4", "a", "1", None)],
+        "id string, kind string, size string, y string")
+    roles = ColumnRoles(columns=("id", "kind", "size", "y"), identifier="id", label="y", numeric=("size",),
+                        categorical=("kind",))
+    got = {r["column"]: (r["fill_value"], r["n_filled"], r["n_rows"]) for r in recipe.fill_impact(raw, roles).collect()}
+    assert got == {"kind": ("b", 1, 2), "size": ("1.0", 1, 2), "y": ("Yes", 0, 2)}

@@ -22,6 +22,7 @@ JOBS = {
     "impute_mean": table_jobs.impute_mean,
     "impute_mode": table_jobs.impute_mode,
     "impute_fill_values": table_jobs.impute_fill_values,
+    "fill_impact": table_jobs.fill_impact,
     "deduplicate": table_jobs.deduplicate,
     "column_max": table_jobs.column_max,
     "column_mean": table_jobs.column_mean,
