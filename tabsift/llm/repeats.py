@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.llm import fingerprints as fp
-from tabsift.llm.selection import rows_with_ids
+from tabsift.llm.selection import MAX_SENT_IDS, rows_with_ids
 from tabsift.session import materialize
 
 REPEAT_BYTES = 100
@@ -273,7 +273,10 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     found = materialize(
         texts.select("doc", "text").mapInArrow(_cut_by_anchor(bits), _PIECE)
         .groupBy("slice").applyInArrow(_repeated_anchors, "doc long, anchor long"), "repeated-anchors")
-    common = found.groupBy("anchor").count().where(F.col("count") > COMMON_ANCHOR).select("anchor", F.lit(True).alias("common"))
+    common = materialize(found.groupBy("anchor").count().where(F.col("count") > COMMON_ANCHOR).select(
+        "anchor", F.lit(True).alias("common")), "common-anchors")
+    if common.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS:  # else one very common anchor would meet in one task
+        common = F.broadcast(common)
     listed = found.join(common, "anchor", "left").groupBy(F.col("doc").alias("holder")).agg(
         F.collect_set(F.when(F.col("common").isNull(), F.col("anchor"))).alias("some"),
         F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
