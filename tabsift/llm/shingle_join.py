@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Shingles of a block that one task compares, and of a slice of the shingle space that one task counts.
 TILE_SHINGLES = 2_000_000
-SLICE_SHINGLES = 4_000_000
+SLICE_SHINGLES = 1_000_000
 SET_SUMMARY = "struct<n_shingles: long, set_a: long, set_b: long>"
 _FANOUT = 8
 
@@ -95,7 +95,9 @@ def _pieces(sets: np.ndarray, owners: np.ndarray, shingles: np.ndarray, slices:
     """Cut the shingles of some sets into slices of the shingle space.
 
     A shingle that several of these sets hold is known to be shared: its sets
-    are credited here, and it travels once. Any other travels with its set.
+    are credited here, and it travels once. Any other travels with its set. A
+    slice names only the sets that it has shingles of, and one slice all sets
+    with their credits.
     """
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
@@ -113,8 +115,12 @@ def _pieces(sets: np.ndarray, owners: np.ndarray, shingles: np.ndarray, slices:
         max(0, width.bit_length() - 32))).astype(np.uint32)
     for i in range(slices):
         one, more = single[cut[i]:cut[i + 1]], several[cut_several[i]:cut_several[i + 1]]
-        yield (i, part, sets.tobytes(), credits.tobytes() if i == part % slices else b"",
-               owners[one].astype(np.uint16).tobytes(), near[one].tobytes(), near[more].tobytes())
+        named, owner, credited = sets, owners[one], credits
+        if i != part % slices:
+            held, owner = np.unique(owner, return_inverse=True)
+            named, credited = sets[held], credits[:0]
+        yield (i, part, named.tobytes(), credited.tobytes(),
+               owner.astype(np.uint16).tobytes(), near[one].tobytes(), near[more].tobytes())
 
 
 def _cut_by_shingle(slices: int):
@@ -140,7 +146,7 @@ def _cut_by_shingle(slices: int):
                 found = ShingleSets.of(chunk)
                 held.append((found.identities(1), found.sizes(), found.shingles))
                 rows, total = rows + len(found.sizes()), total + len(found.shingles)
-                if rows > 50_000 or total > 2_000_000:
+                if rows > 50_000 or total > 1_000_000:
                     yield flush()
                     rows = total = 0
         if held:
