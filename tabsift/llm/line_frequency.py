@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line is boilerplate where more than this share of a site's different pages hold it ...
-MAX_PAGE_SHARE = 0.1
+#: A line is boilerplate where more than this share of a site's different pages hold it. A notice may stand on the
+#: pages of one section or language only, which are often a few hundredths of a site ...
+MAX_PAGE_SHARE = 0.01
 #: ... and at least so many of them; fewer pages say nothing about the site.
 MIN_PAGES = 10
 

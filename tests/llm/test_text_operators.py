@@ -74,6 +74,15 @@ def test_boilerplate_lines(spark):
     assert line_frequency.drop_boilerplate(pages.limit(0)).collect() == []
 
 
+def test_notices_of_one_language_are_boilerplate(spark):
+    """An invented site of 600 English, 20 French and 12 German pages, each language with its own notice."""
+    notices = ["All rights reserved"] * 600 + ["Tous droits réservés"] * 20 + ["Alle Rechte vorbehalten"] * 12
+    rows = [(i, f"Own line {i}\nshared by few {i // 5}\n{notice}", "a") for i, notice in enumerate(notices)]
+    cleaned = line_frequency.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {
+        i: f"Own line {i}\nshared by few {i // 5}" for i in range(len(rows))}
+
+
 ITEMS = [("b2", 3), ("a10", 7), ("a10", 9), (None, 11), ("short", "one"), ("none", None), ("blank", "!!"), ("c", "a b c")]
 
 
