@@ -1,6 +1,8 @@
 """From raw documents to token ids: quality rules, line dedup, near duplicates, benchmark decontamination, encoding.
 
 Each stage gets the documents that the one before kept, as a written table.
+The first one numbers the rows, since documents may lack an identifier or share
+one; the others tell them apart by that row_id.
 """
 
 from __future__ import annotations
@@ -9,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.llm import byte_bpe, decontamination, line_frequency, quality, shingle_join
-from tabsift.llm.selection import rows_with_ids
+from tabsift.llm.selection import number_rows, rows_with_ids
 from tabsift.session import materialize
 from tabsift.sources.tables import read_table
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    return rows_with_ids(documents, materialize(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
+    return rows_with_ids(documents, materialize(rejected.select("row_id"), "rejected"), "row_id", "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return _without(documents, quality.judge_documents(documents).where(~F.col("kept")))
+    """Number the documents and drop those that the quality rules reject."""
+    numbered = number_rows(documents, "doc_id", "numbered-documents")
+    return _without(numbered, quality.judge_documents(numbered, "row_id").where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -30,13 +33,13 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest identifier of each group of near duplicates."""
-    return _without(documents, shingle_join.similar_groups(documents).where("doc_id != component_id"))
+    """Keep the first row, by identifier, of each group of near duplicates."""
+    return _without(documents, shingle_join.similar_groups(documents, "row_id").where("row_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold too much of the benchmark's items."""
-    found = decontamination.find_items(documents, read_table(spark, folder, "benchmark"))
+    found = decontamination.find_items(documents, read_table(spark, folder, "benchmark"), "row_id")
     return _without(documents, found.where("contaminated"))
 
 

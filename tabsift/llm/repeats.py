@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.llm import fingerprints as fp
-from tabsift.llm.selection import MAX_SENT_IDS, rows_with_ids
+from tabsift.llm.selection import MAX_SENT_IDS, number_rows, rows_with_ids
 from tabsift.session import materialize
 
 REPEAT_BYTES = 100
@@ -308,26 +308,27 @@ def remove_repeats(documents: DataFrame, doc: str = "doc_id", text: str = "text"
     Texts are taken as UTF-8 bytes, NULL as none. A byte goes if it lies in a
     string of 100 bytes that also starts earlier: in a document with a smaller
     identifier, or further up in the same one. n_spans counts the removed
-    runs. Identifiers are integers; a row without one, or with one that an
-    earlier row has, must be given its own first.
+    runs. Rows that share an identifier are different documents in the order
+    they are read, and rows without one come last.
     """
-    texts = documents.select(F.col(doc).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = number_rows(documents.select(F.col(doc).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")),
+                        "id", "numbered-texts").withColumnRenamed("row_id", "doc")
     content = [F.sha2(F.col("text").cast("binary"), 256).alias("content"), F.octet_length("text").cast("long").alias("n_bytes")]
-    sizes = materialize(texts.select("doc", *content), "document-contents")
+    sizes = materialize(texts.select("doc", "id", *content), "document-contents")
     first = sizes.groupBy("content").agg(F.min("doc").alias("first"))
     copies = materialize(sizes.join(first, "content").where((F.col("doc") != F.col("first")) & (
         F.col("n_bytes") >= REPEAT_BYTES)).select(F.col("doc").alias("copy")), "document-copies")
     different = rows_with_ids(texts, copies, "doc", "left_anti")
     spans = materialize(repeated_strings(different).groupBy(F.col("doc").alias("of")).agg(
         F.collect_set(F.struct("start", "end")).alias("spans")), "repeat-spans")
-    cut = rows_with_ids(texts, spans.select("of"), "doc").join(spans, F.col("doc") == F.col("of")).select("doc", F.arrow_udf(
+    cut = rows_with_ids(texts, spans.select("of"), "doc").join(spans, F.col("doc") == F.col("of")).select("id", F.arrow_udf(
         _without_spans, "struct<kept: binary, n_removed: long, n_spans: long>")("text", "spans").alias("cut"))
     whole = rows_with_ids(rows_with_ids(texts, copies, "doc", "left_anti"), spans.select("of"), "doc", "left_anti")
     none = F.lit(0).cast("long")
-    return cut.select(F.col("doc").alias(doc), (F.octet_length("cut.kept") + F.col("cut.n_removed")).alias("n_bytes"),
+    return cut.select(F.col("id").alias(doc), (F.octet_length("cut.kept") + F.col("cut.n_removed")).alias("n_bytes"),
                       "cut.n_removed", "cut.n_spans", "cut.kept").unionByName(
-        whole.select(F.col("doc").alias(doc), F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"),
+        whole.select(F.col("id").alias(doc), F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"),
                      none.alias("n_spans"), F.col("text").cast("binary").alias("kept"))).unionByName(
         rows_with_ids(sizes, copies, "doc").select(
-            F.col("doc").alias(doc), "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+            F.col("id").alias(doc), "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
             F.lit(b"").alias("kept")))

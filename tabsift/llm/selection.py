@@ -1,10 +1,12 @@
-"""Picking the rows of a large table whose identifiers are listed in a small one."""
+"""Giving rows their own numbers, and picking the rows of a large table whose identifiers are listed in a small one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.session import materialize
+
 #: Up to so many identifiers (about 20 MB) go to every task; more are joined by a shuffle.
 MAX_SENT_IDS = 500_000
 
@@ -18,3 +20,14 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str = "left
     if listed.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS:
         listed = F.broadcast(listed)
     return rows.join(listed, F.col(column) == F.col("listed_id"), how)
+
+
+def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """``rows`` as a written table with row_id, a number that no two rows share and that rises with ``order``.
+
+    Rows without a value in ``order`` come last. The table is written because
+    the numbers could differ each time they are computed.
+    """
+    place = F.monotonically_increasing_id()  # deals out the rows of one identifier, or without any
+    ordered = rows.withColumn("row_id", place).sort(F.col(order).asc_nulls_last(), "row_id")
+    return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), name)

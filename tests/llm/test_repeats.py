@@ -47,6 +47,15 @@ def test_removed_bytes(spark, texts, monkeypatch, common):
     assert len(got) == len(texts)
 
 
+def test_missing_and_shared_identifiers(spark):
+    passage = " ".join(f"word{k}" for k in range(30))
+    rows = [(1, "one " + passage), (1, passage + " two"), (2, "short"), (2, "other"), (None, passage), (None, "one " + passage)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(documents).collect()]
+    want = removed(dict(enumerate(text for _, text in rows)))
+    assert sorted(got, key=str) == sorted(((i, *want[k]) for k, (i, _) in enumerate(rows)), key=str)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(empty).collect() == []
