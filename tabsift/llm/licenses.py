@@ -2,6 +2,8 @@
 
 Notices are compared with templates by the cosine of sparse TF-IDF vectors:
 every line of a file by itself, and every paragraph, as notices may be wrapped.
+In both, runs of words as long as a template are compared too, so that text
+beside a notice does not hide it.
 Only DataFrame functions are used.
 """
 
@@ -15,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.session import materialize
+
 #: Usual notices by SPDX identifier. "only" forms stand for any use of that version.
 TEMPLATES = {
     "Apache-2.0": [
@@ -56,18 +60,16 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _GAP), lambda term: term != "")
 
 
-def _template_terms(notice: str) -> Counter:
-    return Counter(term for term in re.split(_GAP, notice.lower()) if term)
+def _template_terms(notice: str) -> list[str]:
+    return [term for term in re.split(_GAP, notice.lower()) if term]
 
 
-def term_weights(files: DataFrame, text: str, vocabulary: Sequence[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of the templates' terms over all files, and that of a term no file has."""
-    held = F.array_intersect(_terms(F.col(text)), F.array(*map(F.lit, vocabulary)))
-    rows = files.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("term")).groupBy("term").count().collect()
-    counts = dict(map(tuple, rows))
-    n_files = counts.get("", 0)
-    return ({term: math.log((1 + n_files) / (1 + counts.get(term, 0))) + 1 for term in vocabulary},
-            math.log(1 + n_files) + 1)
+def term_weights(files: DataFrame, text: str) -> DataFrame:
+    """Inverse document frequencies over all files, as a written table: known_term and idf."""
+    n_files = files.where(F.col(text).isNotNull()).count()
+    counts = files.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("known_term")).groupBy("known_term").count()
+    return materialize(counts.select("known_term", (F.log(F.lit(1.0 + n_files) / (1 + F.col("count"))) + 1).alias("idf")),
+                       "term-weights")
 
 
 def _needed_terms(vectors: Sequence[Mapping[str, float]], min_cosine: float) -> set[str]:
@@ -83,32 +85,66 @@ def _needed_terms(vectors: Sequence[Mapping[str, float]], min_cosine: float) ->
     return needed
 
 
+def _may_match(terms: Column, vectors: Sequence[Mapping[str, float]], min_cosine: float) -> Column:
+    """Whether the terms hold enough of some template: no cosine to it exceeds the length of the part they share."""
+    held = F.array_intersect(terms, F.array(*[F.lit(t) for t in sorted({t for vector in vectors for t in vector})]))
+    shares = F.create_map(*[x for term in sorted({t for vector in vectors for t in vector}) for x in (
+        F.lit(term), F.array(*[F.lit(vector.get(term, 0.0) ** 2) for vector in vectors]))])
+    none = F.array(*[F.lit(0.0)] * len(vectors))
+    sums = F.aggregate(held, none, lambda total, term: F.zip_with(total, F.element_at(shares, term), lambda x, y: x + y))
+    return F.array_max(sums) >= min_cosine ** 2 * 0.999
+
+
+def _word_runs(parts: DataFrame, notices: Sequence[Sequence[str]], vectors: Sequence[Mapping[str, float]],
+               min_cosine: float) -> DataFrame:
+    """Runs of a part's words that are laid against a template so that one of its needed terms meets its like."""
+    places: dict[str, set[tuple[int, int]]] = {}
+    for words, vector in zip(notices, vectors):
+        needed = _needed_terms([vector], min_cosine)
+        for before, term in enumerate(words):
+            if term in needed:
+                places.setdefault(term, set()).add((before, len(words)))
+    laid = F.create_map(*[x for term, found in sorted(places.items()) for x in (F.lit(term), F.array(*[
+        F.struct(F.lit(before).alias("before"), F.lit(length).alias("length")) for before, length in sorted(found)]))])
+    met = parts.select("*", F.posexplode("terms").alias("at", "term")).where(F.col("term").isin(sorted(places)))
+    runs = met.select("noticed_path", "part", "content", "terms", "at", F.explode(F.element_at(laid, F.col("term"))).alias("run"))
+    start = F.col("at") - F.col("run.before")
+    first = F.greatest(start, F.lit(0))
+    return runs.select("noticed_path", "part", "content", start.alias("start"), F.col("run.length").alias("length"), F.slice(
+        "terms", first + 1, start + F.col("run.length") - first).alias("terms"))
+
+
 def notice_licenses(files: DataFrame, path: str, text: str, templates: Mapping[str, Sequence[str]],
                     min_cosine: float) -> DataFrame:
     """The best template of each file that has a notice: noticed_path and best, a struct of score and license."""
     notices = [(name, _template_terms(notice)) for name, own in templates.items() for notice in own]
     vocabulary = sorted({term for _, terms in notices for term in terms})
-    weights, rare = term_weights(files, text, vocabulary)
+    known = term_weights(files, text)
+    idf = dict(map(tuple, known.where(F.col("known_term").isin(vocabulary)).collect()))
+    rare = max(idf.values(), default=1.0)
     vectors = []
     for _, terms in notices:
-        length = math.sqrt(sum((n * weights[t]) ** 2 for t, n in terms.items()))
-        vectors.append({t: n * weights[t] / length for t, n in terms.items()})
+        weights = {t: n * idf.get(t, rare) for t, n in Counter(terms).items()}
+        length = math.sqrt(sum(weight ** 2 for weight in weights.values()))
+        vectors.append({t: weight / length for t, weight in weights.items()})
 
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda part: F.trim(part).contains("\n"))
     parts = files.where(F.col(text).isNotNull()).select(
         F.col(path).alias("noticed_path"), F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("part", "words"))
     likely = parts.select("noticed_path", "part", _terms(F.col("words")).alias("terms")).where(
-        F.arrays_overlap("terms", F.array(*map(F.lit, sorted(_needed_terms(vectors, min_cosine))))))
-    counted = likely.select("noticed_path", "part", F.explode("terms").alias("term")).groupBy(
-        "noticed_path", "part", "term").agg(F.count(F.lit(1)).alias("n"))
-    columns = [F.lit(term) for term in vocabulary]
-    weight = F.element_at(F.map_from_arrays(F.array(*columns), F.array(*[F.lit(weights[t]) for t in vocabulary])), F.col("term"))
-    weighted = counted.withColumn("weight", F.col("n") * F.coalesce(weight, F.lit(rare)))
+        F.arrays_overlap("terms", F.array(*map(F.lit, sorted(_needed_terms(vectors, min_cosine)))))).withColumn(
+        "content", F.xxhash64("terms"))  # rows may share a path
+    whole = likely.select("noticed_path", "part", "content", F.lit(-1).alias("start"), F.lit(0).alias("length"), "terms")
+    runs = whole.unionByName(_word_runs(likely, [terms for _, terms in notices], vectors, min_cosine)).where(
+        _may_match(F.col("terms"), vectors, min_cosine))
+    run = ["noticed_path", "part", "content", "start", "length"]
+    counted = runs.select(*run, F.explode("terms").alias("term")).groupBy(*run, "term").agg(F.count(F.lit(1)).alias("n"))
+    weighted = counted.join(known, F.col("term") == F.col("known_term")).withColumn("weight", F.col("n") * F.col("idf"))
     similar = [F.sum(F.col("weight") * F.coalesce(F.element_at(F.create_map(*[
         F.lit(x) for item in vector.items() for x in item]), F.col("term")), F.lit(0.0))) for vector in vectors]
     scores = F.array(*[F.struct((dot / F.sqrt(F.sum(F.col("weight") ** 2))).alias("score"), F.lit(name).alias("license"))
                        for dot, (name, _) in zip(similar, notices)])
-    best = weighted.groupBy("noticed_path", "part").agg(F.array_max(scores).alias("best"))
+    best = weighted.groupBy(*run).agg(F.array_max(scores).alias("best"))
     return best.where(F.col("best.score") >= min_cosine).groupBy("noticed_path").agg(F.max("best").alias("best"))
 
 

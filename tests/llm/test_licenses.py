@@ -16,3 +16,13 @@ def test_notices_and_folders(spark):
         "a/d/own.txt": ("Apache-2.0", None), "ab/x.txt": (None, None), "top.txt": (None, None), None: (None, None),
         "g/w.py": ("GPL-3.0-only", None), "g/h.py": (None, None)}
     assert find_licenses(files.limit(0)).collect() == []
+
+
+def test_text_beside_a_notice_does_not_hide_it(spark):
+    """Invented files; the many others make the words of the notices, and those beside them, rare."""
+    rows = [("apache", "This small project of ours is licensed under the Apache License, Version 2.0."),
+            ("mit", "Copyright 2024 Acme Widgets Incorporated, all rights reserved. Released under the MIT License. Enjoy it!"),
+            ("none", "Copyright 2024 Acme Widgets Incorporated, all rights reserved.")]
+    rows += [(f"other{i}", f"the story of number {i} is under way") for i in range(2000)]
+    found = find_licenses(spark.createDataFrame(rows, "path string, text string")).where("license IS NOT NULL").collect()
+    assert {r.path: r.license for r in found} == {"apache": "Apache-2.0", "mit": "MIT"}
