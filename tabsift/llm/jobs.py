@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators over a folder that holds the tables documents, benchmark and conversations.
+"""Ready-made runs of the operators over a folder that holds the tables documents, pages, benchmark and conversations.
 
 Each function takes ``(spark, folder)`` and works on whole tables with the
 operators' own settings.
@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.llm import byte_bpe, decontamination, languages, line_frequency, quality, repeats, sharding, shingle_join
+from tabsift.llm import (
+    byte_bpe, decontamination, divergence, languages, line_frequency, quality, repeats, search, sharding, shingle_join, url_filter)
 from tabsift.sources.tables import read_table
 
 #: Shards that documents are placed on for training readers.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
+#: Sites and sections that pages may or may not come from; other pages are allowed.
+URL_ENTRIES = [
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model fitted to labelled documents outside the held-out quarter."""
@@ -67,3 +72,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is part of benchmark items, and of which."""
     return decontamination.find_items(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("items")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, judged by the longest entry that fits its URL."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_ENTRIES).drop("url")
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording is from that of the others in its language, and the words that set it apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
