@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabsift.operators import extracts
 from tabsift.operators.association import rarer_label
+from tabsift.plans.deliveries import merge_deliveries
 from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles, subscribers
 from tabsift.session import checkpoint_dir
 from tabsift.sources.csv_text import read_csv
@@ -65,6 +66,12 @@ def unparsable_numeric_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.unparsable_by_source(files, rows, list(roles(spark, folder).numeric))
 
 
+def current_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's latest record over all deliveries; malformed lines go to a table beside it."""
+    files, lines, _ = _inputs(spark, folder)
+    return merge_deliveries(files, lines, roles(spark, folder)).current
+
+
 def load_extracts(
     spark: SparkSession, csv_path: str | list[str], columns: list[str], output: str | None = None
 ) -> DataFrame:
