@@ -13,10 +13,7 @@ without collecting its values anywhere:
   ranked with a per-column window (bounded by the check); its short columns
   (``LITERAL_MAP`` values) are gathered and applied as a constant map in the
   projection (folded to a literal, no join). Every other column is joined
-  back from the written dictionary: broadcast when its part is under ``BROADCAST_ROWS``,
-  otherwise a shuffle join whose hot keys (values held by at least
-  1/``HOT_FRACTION`` of the rows, so at most ``HOT_FRACTION`` of them) are
-  salted over many tasks.
+  with the written dictionary by :func:`tabsift.operators.lookup.look_up`.
 
 Feature vectors are built as ``array<double>`` with plain column expressions
 (whole-stage codegen); :func:`to_vector` converts for ``pyspark.ml``.
@@ -31,6 +28,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsift.operators.lookup import look_up
 from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
 from tabsift.session import materialize
@@ -39,10 +37,6 @@ from tabsift.session import materialize
 SMALL_DICTIONARY = 100_000
 # A gathered column dictionary this short is applied as a constant map inside the projection.
 LITERAL_MAP = 1_000
-# Per-column dictionaries up to this size in bytes are broadcast when joined.
-BROADCAST_BYTES = 32 << 20
-# A value holding at least 1/HOT_FRACTION of all rows is salted when joined.
-HOT_FRACTION = 2_000
 
 
 @dataclass
@@ -90,27 +84,9 @@ class FrequencyIndex:
         return out
 
     def _join_one(self, df: DataFrame, c: str) -> DataFrame:
-        name = c + self.suffix
-        d = self.dictionary.where(F.col("column") == c)
-        cols = [*df.columns, name]
-        if self.text_bytes.get(c, 0) + 16 * self.sizes.get(c, 0) <= BROADCAST_BYTES:
-            small = F.broadcast(d.select(F.col("value").alias("_v"), F.col("idx").alias(name)))
-            return df.join(small, df[c] == small["_v"], "left").select(*cols)
-        # Large dictionary: salt the few hot values so no single task gets their rows.
-        threshold = max(1, self.rows // HOT_FRACTION)
-        hot = [r["value"] for r in d.where(F.col("n") >= threshold).select("value").collect()]
-        buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        salt = F.when(F.col(c).isNull() | F.col(c).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0))
-        left = df.withColumn("_salt", salt.cast("int"))
-        right = d.select(
-            F.col("value").alias("_v"),
-            F.col("idx").alias(name),
-            F.explode(
-                F.when(F.col("value").isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ).alias("_rsalt"),
-        )
-        cond = (left[c] == right["_v"]) & (left["_salt"] == right["_rsalt"])
-        return left.join(right, cond, "left").select(*cols)
+        own = self.dictionary.where(F.col("column") == c).withColumnRenamed("idx", "result")
+        n_bytes = self.text_bytes.get(c, 0) + 16 * self.sizes.get(c, 0)
+        return look_up(df, c, own, c + self.suffix, n_bytes, self.rows)
 
 
 def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FrequencyIndex:
@@ -150,11 +126,14 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
 
 
 def one_hot(index_col: str | Column, k: int) -> Column:
-    """``k - 1`` slots: index ``i < k - 1`` sets slot ``i``; the last index is all zeros."""
+    """``k - 1`` slots: index ``i < k - 1`` sets slot ``i``; the last index, or none, is all zeros."""
     idx = F.col(index_col) if isinstance(index_col, str) else index_col
     if k <= 1:
         return F.array().cast("array<double>")
-    return F.array(*[F.when(idx == F.lit(float(i)), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(k - 1)])
+    before = F.coalesce(idx.cast("int"), F.lit(k - 1))
+    zero, one = F.lit(0.0), F.lit(1.0)
+    return F.concat(F.array_repeat(zero, before), F.array_repeat(one, F.when(before < k - 1, 1).otherwise(0)),
+                    F.array_repeat(zero, F.lit(k - 2) - before))
 
 
 def assemble(parts: Sequence[str | Column], arrays: Sequence[str | Column] = ()) -> Column:
@@ -191,20 +170,24 @@ class Encoder:
             return [(c, 1) for c in self.categories]
         return [(c, self.index.sizes[c] - 1) for c in self.categories if self.index.sizes[c] > 1]
 
-    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        """Keep ``df``'s columns and add ``features`` (array<double>) and the label index."""
-        idx = self.index.transform(df, [*self.categories, self.label])
+    def transform(self, df: DataFrame, features: str = "features", unseen_as_commonest: bool = False) -> DataFrame:
+        """Keep ``df``'s columns and add ``features`` (array<double>) and, if it has a label, the label index.
+
+        With ``unseen_as_commonest`` a category value that the encoder was not
+        fitted on counts as the column's most frequent one, whose index is 0.
+        """
+        label = [self.label] if self.label in df.columns else []
+        indexed = self.index.transform(df, [*self.categories, *label])
+        place = {c: F.col(c + self.index.suffix) for c in self.categories}
+        if unseen_as_commonest:
+            place = {c: F.coalesce(idx, F.lit(0.0)) for c, idx in place.items()}
+        measures = [F.col(c) for c in self.numeric]
         if self.mode == "ordinal":
-            arrays: list[Column] = []
-            scalars = [F.col(c + self.index.suffix) for c in self.categories] + [F.col(c) for c in self.numeric]
+            encoded = assemble([*place.values(), *measures])
         else:
-            arrays = [one_hot(c + self.index.suffix, k + 1) for c, k in self.category_blocks()]
-            scalars = [F.col(c) for c in self.numeric]
-        return idx.select(
-            *df.columns,
-            assemble(scalars, arrays).alias(features),
-            F.col(self.label + self.index.suffix).alias(self.label_index),
-        )
+            encoded = assemble(measures, [one_hot(place[c], k + 1) for c, k in self.category_blocks()])
+        return indexed.select(
+            *df.columns, encoded.alias(features), *[F.col(c + self.index.suffix).alias(self.label_index) for c in label])
 
     def slot_map(self) -> list[tuple[int, str, str | None, str]]:
         """``(slot, column, value, kind)`` for every feature slot."""

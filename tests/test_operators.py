@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.numbers import parse_number
 from tabsift.operators import cleaning as ops
-from tabsift.operators import encoding, ordering, profile
+from tabsift.operators import encoding, lookup, ordering, profile
 from tabsift.operators.association import chi_square, label_rates, pearson, rarer_label
 from tabsift.operators.impute import fill_value_table, impute
 from tabsift.operators.modeling import (
@@ -139,7 +139,7 @@ def test_large_dictionary_path_matches_small(spark, monkeypatch):
     expected = {r["x"]: r["x_idx"] for r in small.transform(df, ["x"]).distinct().collect()}
     monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 0)
     monkeypatch.setattr(encoding, "LITERAL_MAP", 0)
-    monkeypatch.setattr(encoding, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
     large = encoding.fit_frequency_index(df, ["x"])
     assert not large.local
