@@ -324,6 +324,61 @@ EXTRACT_FILE_INVENTORY_SQL = (
 )
 
 
+# Lower case with every run of white space one space and none at the ends.
+_SPACE = r"[\t-\r \x{85}\p{Z}]+"
+
+
+def _one_spelling(c: str) -> str:
+    folded = f"trim(regexp_replace(lower({_q(c)}), '{_SPACE}', ' ', 'g'))"
+    counts = f"SELECT {_q(c)} AS v, {folded} AS f, count(*) AS n FROM subscriber_rows WHERE {_q(c)} IS NOT NULL GROUP BY 1, 2"
+    chosen = f"SELECT v, first_value(v) OVER (PARTITION BY f ORDER BY n DESC, v) AS s FROM ({counts})"
+    return f"coalesce((SELECT s FROM ({chosen}) WHERE v = r.{_q(c)}), r.{_q(c)}) AS {_q(c)}"
+
+
+STANDARDISE_CATEGORIES_SQL = "SELECT " + ",\n  ".join(
+    _one_spelling(c) if c in TEXT else f"r.{_q(c)}" for c in COLUMNS) + "\nFROM subscriber_rows r"
+
+# A value that all rows of an identifier agree on, where they have one.
+FILL_FROM_SAME_ACCOUNT_SQL = "SELECT " + ",\n  ".join(
+    _q(c) if c == IDENTIFIER else
+    f"coalesce({_q(c)}, CASE WHEN {_q(IDENTIFIER)} IS NOT NULL AND min({_q(c)}) OVER account = max({_q(c)}) OVER account "
+    f"THEN min({_q(c)}) OVER account END) AS {_q(c)}" for c in COLUMNS
+) + f"\nFROM subscriber_rows WINDOW account AS (PARTITION BY {_q(IDENTIFIER)})"
+
+DUPLICATE_ACCOUNTS_SQL = (
+    f"SELECT {', '.join(_q(c) for c in CLEAN_COLUMNS)}, list_sort(list(DISTINCT {_q(IDENTIFIER)}) "
+    f"FILTER ({_q(IDENTIFIER)} IS NOT NULL)) AS customer_ids, count(*) AS n_rows\n"
+    f"FROM subscriber_rows WHERE {_q(LABEL)} IS NOT NULL GROUP BY {', '.join(_q(c) for c in CLEAN_COLUMNS)}\n"
+    f"HAVING count(DISTINCT {_q(IDENTIFIER)}) > 1"
+)
+
+# Fields of a line: what follows each comma outside quotes, quoted or not.
+_FIELDS = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1)"""
+
+
+def _field(k: int) -> str:
+    """The text of field k; its quotes are removed and an empty one is NULL."""
+    raw = f"fields[{k}]"
+    return (f"nullif(CASE WHEN starts_with({raw}, '\"') THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
+            f"ELSE {raw} END, '')")
+
+
+# Records of the first delivery of each file name, whole lines only.
+_RECORDS = (
+    "first AS (SELECT file_id, exported_at FROM export_files QUALIFY "
+    "row_number() OVER (PARTITION BY file_name ORDER BY received_at, file_id) = 1),\n"
+    f"records AS (SELECT file_id, line_no, exported_at, {', '.join(f'{_field(k)} AS {_q(c)}' for k, c in enumerate(COLUMNS, 1))} "
+    f"FROM (SELECT *, {_FIELDS} AS fields FROM export_lines JOIN first USING (file_id) WHERE line_no > 0 AND line <> '') "
+    f"WHERE len(fields) = {len(COLUMNS)})"
+)
+_NOBODY = f"({_q(IDENTIFIER)} IS NULL OR {_q(IDENTIFIER)} = '0000-UNASG')"
+
+CURRENT_SUBSCRIBERS_SQL = (
+    f"WITH {_RECORDS}\nSELECT * FROM records QUALIFY {_NOBODY} OR row_number() OVER "
+    f"(PARTITION BY {_q(IDENTIFIER)} ORDER BY exported_at DESC, file_id DESC, line_no DESC) = 1"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -373,4 +428,8 @@ def oracle_queries() -> dict[str, str]:
         "encode_onehot": ENCODE_ONEHOT_SQL,
         "encode_ordinal": ENCODE_ORDINAL_SQL,
         "feature_slot_map": FEATURE_SLOT_MAP_SQL,
+        "standardise_categories": STANDARDISE_CATEGORIES_SQL,
+        "fill_from_same_account": FILL_FROM_SAME_ACCOUNT_SQL,
+        "duplicate_accounts": DUPLICATE_ACCOUNTS_SQL,
+        "current_subscribers": CURRENT_SUBSCRIBERS_SQL,
     }

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.operators import accounts
 from tabsift.operators import cleaning as ops
 from tabsift.operators import profile
 from tabsift.operators.impute import impute
+from tabsift.operators.spelling import fit_spellings
 from tabsift.plans import cleaning as recipe
 from tabsift.plans.subscribers import roles, subscribers
 from tabsift.session import materialize
@@ -213,3 +215,20 @@ def label_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     r = roles(spark, folder)
     cleaned = recipe.clean_table(subscribers(spark, folder), r)
     return label_rates(cleaned, r.features_text, r.label)
+
+
+def standardise_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subscriber row with one spelling for category values that differ only in case or white space."""
+    df = subscribers(spark, folder)
+    return fit_spellings(df, roles(spark, folder).text).transform(df)
+
+
+def fill_from_same_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subscriber row, with missing values taken from the account's other rows where these agree."""
+    return accounts.fill_from_same_key(subscribers(spark, folder), roles(spark, folder).identifier)
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled subscribers that are equal in everything but their identifiers, with all of these."""
+    r = roles(spark, folder)
+    return accounts.same_under_other_keys(ops.drop_unlabeled(subscribers(spark, folder), r.label), r.identifier)

@@ -53,6 +53,10 @@ JOBS = {
     "encode_onehot": study_jobs.encode_onehot,
     "encode_ordinal": study_jobs.encode_ordinal,
     "feature_slot_map": study_jobs.feature_slot_map,
+    "standardise_categories": table_jobs.standardise_categories,
+    "fill_from_same_account": table_jobs.fill_from_same_account,
+    "duplicate_accounts": table_jobs.duplicate_accounts,
+    "current_subscribers": extract_jobs.current_subscribers,
 }
 
 
