@@ -116,9 +116,14 @@ class Imputation:
         return (parse_number(column) if self.strategies[column] == "mean" else F.col(column)).isNull()
 
     def transform(self, df: DataFrame, numeric_type: str = "float") -> DataFrame:
-        """Fill NULLs; ``mean`` columns become ``numeric_type`` with unparsable text filled too."""
+        """Fill NULLs; ``mean`` columns become ``numeric_type`` with unparsable text filled too.
+
+        Columns that ``df`` doesn't have are passed over.
+        """
         out = {}
         for c, s in self.strategies.items():
+            if c not in df.columns:
+                continue
             fill = self.fills.get(c)
             if s == "mean":
                 value = parse_number(c, numeric_type)

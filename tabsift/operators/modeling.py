@@ -57,13 +57,19 @@ def keyed_split(
 
 
 def fit_logistic(
-    df: DataFrame, features: str = "features", label: str = "LabelInd", **params
+    df: DataFrame, features: str = "features", label: str = "LabelInd", weight: str | None = None, **params
 ) -> LogisticRegressionModel:
-    """Unregularised logistic regression with intercept on an ``array<double>`` or vector column."""
+    """Unregularised logistic regression with intercept on an ``array<double>`` or vector column.
+
+    A row counts as often as its ``weight`` says, or once.
+    """
     settings = dict(maxIter=100, regParam=0.0, elasticNetParam=0.0, tol=1e-6, fitIntercept=True,
                     standardization=True, threshold=0.5)
     settings.update(params)
-    vec = df.select(_as_vector(df, features).alias("_features"), F.col(label).cast("double").alias("_label"))
+    vec = df.select(_as_vector(df, features).alias("_features"), F.col(label).cast("double").alias("_label"),
+                    *([F.col(weight).cast("double").alias("_weight")] if weight else []))
+    if weight:
+        settings["weightCol"] = "_weight"
     model = LogisticRegression(featuresCol="_features", labelCol="_label", **settings).fit(vec)
     if model.hasSummary and model.summary.totalIterations >= settings["maxIter"]:
         warnings.warn(f"the fit stopped at its limit of {settings['maxIter']} iterations", stacklevel=2)
@@ -87,20 +93,23 @@ def _as_vector(df: DataFrame, features: str) -> Column:
     return to_vector(features) if dtype.startswith("array") else F.col(features)
 
 
+def _rate(label: str, prediction: str, side: float) -> Column:
+    """The share of the rows of one class that are predicted as such; NULL without any."""
+    own = F.col(label) == side
+    return F.try_divide(F.count_if(own & (F.col(prediction) == side)).cast("double"), F.count_if(own))
+
+
+def auc_of(label: str, prediction: str) -> Column:
+    """Aggregate: (true positive rate + true negative rate) / 2 of 0/1 predictions, NULL if one class is missing."""
+    return (_rate(label, prediction, 1.0) + _rate(label, prediction, 0.0)) / 2
+
+
 def auc_from_predictions(df: DataFrame, label: str = "LabelInd", prediction: str = "prediction") -> DataFrame:
     """One row ``(n_positive, n_negative, tpr, tnr, auc)`` of a 0/1 prediction; empty rates are NULL."""
-    y, p = F.col(label), F.col(prediction)
-    stats = df.agg(
-        F.count_if(y == 1.0).alias("n_positive"),
-        F.count_if(y == 0.0).alias("n_negative"),
-        F.count_if((y == 1.0) & (p == 1.0)).alias("tp"),
-        F.count_if((y == 0.0) & (p == 0.0)).alias("tn"),
-    )
-    tpr = F.try_divide(F.col("tp").cast("double"), F.col("n_positive"))
-    tnr = F.try_divide(F.col("tn").cast("double"), F.col("n_negative"))
-    return stats.select(
-        "n_positive", "n_negative", tpr.alias("tpr"), tnr.alias("tnr"), ((tpr + tnr) / 2).alias("auc")
-    )
+    return df.agg(
+        F.count_if(F.col(label) == 1.0).alias("n_positive"), F.count_if(F.col(label) == 0.0).alias("n_negative"),
+        _rate(label, prediction, 1.0).alias("tpr"), _rate(label, prediction, 0.0).alias("tnr"),
+        auc_of(label, prediction).alias("auc"))
 
 
 def _auc_from_groups(groups: DataFrame, order: str) -> DataFrame:

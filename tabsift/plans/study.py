@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.operators.association import chi_square, pearson
+from tabsift.operators.association import chi_square, pearson, rarer_label
 from tabsift.operators.encoding import Encoder, FrequencyIndex, fit_encoder, fit_frequency_index
 from tabsift.operators.modeling import auc_exact, auc_from_predictions, fit_logistic, keyed_split, predict
 from tabsift.operators.profile import category_profile, null_profile, value_counts_sorted
@@ -37,6 +37,8 @@ from tabsift.session import checkpoint_dir
 SEED = 250
 WEIGHTS = (0.8, 0.2)
 LABEL_INDEX = "LabelInd"
+#: Settings that take a fit to the largest likelihood, within 0.001 of each probability.
+TO_THE_MAXIMUM = {"tol": 1e-10, "maxIter": 500}
 METRICS_SCHEMA = "variant string, n_train bigint, n_test bigint, auc double"
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tabsift.operators.encoding import assemble, fit_frequency_index, one_hot
 from tabsift.operators.modeling import auc_binned, auc_exact, auc_from_predictions, fit_logistic, predict
+from tabsift.operators.extracts import parsed_rows
+from tabsift.plans import churn_model, study, validation
 from tabsift.plans import cleaning as recipe
-from tabsift.plans import study
-from tabsift.plans.subscribers import roles, subscribers
+from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles, subscribers
+from tabsift.sources.tables import read_table
 
 
 def _cleaned(spark: SparkSession, folder: str):
@@ -163,16 +165,12 @@ def auc_probability_binned(spark: SparkSession, folder: str) -> DataFrame:
     return auc_binned(_label_index(cleaned, r.label), study.LABEL_INDEX, score, bins=1000)
 
 
-#: Settings that take the fit to the largest likelihood, within 0.001 of each probability.
-TO_THE_MAXIMUM = {"tol": 1e-10, "maxIter": 500}
-
-
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted model of the cleaned branch as ``(term, coefficient)``: intercept, then one per slot."""
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
     encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **TO_THE_MAXIMUM)
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **study.TO_THE_MAXIMUM)
     names = [f"{c}={v}" if v is not None else c for _, c, v, _ in encoder.slot_map()]
     rows = [("intercept", -1, float(model.intercept))]
     rows += [(n, i, float(w)) for i, (n, w) in enumerate(zip(names, model.coefficients.toArray()))]
@@ -184,7 +182,7 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
     encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **TO_THE_MAXIMUM)
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **study.TO_THE_MAXIMUM)
     test = encoded.where(F.col("split") == "test")
     scored = predict(model, test, "features")
     return scored.select(*cleaned.columns, study.LABEL_INDEX, "probability", "prediction")
@@ -227,3 +225,25 @@ def full_study_run(spark: SparkSession, folder: str) -> DataFrame:
     runs, _ = study.full_study(subscribers(spark, folder), r)
     return study.metrics_frame(spark, runs)
 
+
+def score_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subscriber row without a label, with its churn probability and predicted label."""
+    return churn_model.score_unlabelled(subscribers(spark, folder), roles(spark, folder))
+
+
+def model_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the churn model of the subscriber table fits each month's newly delivered subscribers."""
+    r = roles(spark, folder)
+    model = churn_model.fit_churn_model(subscribers(spark, folder), r)
+    records = parsed_rows(read_table(spark, folder, EXPORT_LINES), r.columns, keep=("file_id",))
+    return churn_model.quality_by_month(model, read_table(spark, folder, EXPORT_FILES), records, r.label)
+
+
+def tune_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated scores of four penalties for the cleaned model, with the best one marked."""
+    return validation.tune_penalty(subscribers(spark, folder), roles(spark, folder))
+
+
+def cleaning_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned model's score with one cleaning step left out at a time, on the same test rows."""
+    return validation.cleaning_ablation(subscribers(spark, folder), roles(spark, folder))
