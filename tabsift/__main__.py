@@ -6,7 +6,7 @@
 The job is ``<module>.<function>`` under ``tabsift.plans``; it takes
 ``(spark, folder)``. Without an output folder the result is shown instead.
 The session comes from ``spark-submit``/the environment when one is active,
-otherwise a local one is started.
+otherwise a local one is started. Tables written on the way are removed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-from tabsift.session import local_session
+from tabsift.session import local_session, temporary_tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,11 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"tabsift.plans.{module_name}"), function_name)
     spark = SparkSession.getActiveSession() or local_session()
-    result = job(spark, args.folder)
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
-    if args.show or not args.output:
-        result.show(50, truncate=False)
+    with temporary_tables(spark):
+        result = job(spark, args.folder)
+        if args.output:
+            result.write.mode("errorifexists").parquet(args.output)
+        if args.show or not args.output:
+            result.show(50, truncate=False)
 
 
 if __name__ == "__main__":

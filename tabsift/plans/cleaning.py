@@ -91,8 +91,12 @@ def cleaning_stages(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> Clean
 
 
 def clean_table(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> DataFrame:
-    """The full recipe, steps 1-8."""
-    return cleaning_stages(raw, roles, scale).cleaned
+    """The full recipe, steps 1-8, as one query over ``L``, the only table it writes.
+
+    A caller that reads the result more than once should write or cache it.
+    """
+    labelled = materialize(labelled_distinct(raw, roles), "labelled_distinct")
+    return apply_bounds(imputed_table(labelled, roles, fit_fills(labelled, roles, scale)), roles)
 
 
 def fill_impact(raw: DataFrame, roles: ColumnRoles, scale: int = 1) -> DataFrame:

@@ -15,13 +15,14 @@ from tabsift.operators.extracts import parsed_rows
 from tabsift.plans import churn_model, study, validation
 from tabsift.plans import cleaning as recipe
 from tabsift.plans.subscribers import EXPORT_FILES, EXPORT_LINES, roles, subscribers
+from tabsift.session import materialize
 from tabsift.sources.tables import read_table
 
 
 def _cleaned(spark: SparkSession, folder: str):
-    """The cleaned table: a filter over the recipe's checkpointed imputed table."""
+    """The cleaned table, written once for the several reads that a dictionary and its use take."""
     r = roles(spark, folder)
-    return recipe.clean_table(subscribers(spark, folder), r), r
+    return materialize(recipe.clean_table(subscribers(spark, folder), r), "cleaned"), r
 
 
 def _baseline(spark: SparkSession, folder: str):
@@ -135,8 +136,7 @@ def association_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned row tagged 'train' or 'test' (about 80/20, seed 250) by its own values."""
-    cleaned, _ = _cleaned(spark, folder)
-    return study.split_rows(cleaned)
+    return study.split_rows(recipe.clean_table(subscribers(spark, folder), roles(spark, folder)))
 
 
 def _label_index(cleaned: DataFrame, label: str) -> DataFrame:

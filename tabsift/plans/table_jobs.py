@@ -213,7 +213,7 @@ def label_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     from tabsift.operators.association import label_rates
 
     r = roles(spark, folder)
-    cleaned = recipe.clean_table(subscribers(spark, folder), r)
+    cleaned = materialize(recipe.clean_table(subscribers(spark, folder), r), "cleaned")
     return label_rates(cleaned, r.features_text, r.label)
 
 

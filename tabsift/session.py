@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Paths of the tables that :func:`materialize` has written and :func:`temporary_tables` has not removed.
+_written: list[str] = []
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder where reliable checkpoints go.
 
@@ -38,13 +44,34 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     (an eager checkpoint of an uncached plan runs it twice) and keeps the
     columnar layout, so later reads prune columns and push filters. A lost
     executor costs only a re-read of the files.
+
+    The table stays until the folder is cleared, or is removed by
+    :func:`temporary_tables`.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the ``with`` block when it ends.
+
+    Results that read these tables must be written or collected before. Not for
+    sessions that run other jobs at the same time, whose tables would go too.
+    """
+    before = len(_written)
+    try:
+        yield
+    finally:
+        for name in _written[before:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _written[before:]
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabsift") -> SparkSession:
     """A local session with the settings the library is tuned for."""
     spark = (

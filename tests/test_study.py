@@ -1,7 +1,9 @@
 """The study workflows on the smallest scale: laws of the split and the models, and a Newton check."""
 
 import math
+import os
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tabsift.operators.modeling import fit_logistic, predict
 from tabsift.plans import cleaning as recipe
 from tabsift.plans import study, study_jobs, table_jobs
 from tabsift.plans.subscribers import roles, subscribers
+from tabsift.session import temporary_tables
 
 
 @pytest.fixture(scope="module")
@@ -164,3 +167,11 @@ def test_command_line_runner_writes_a_job(spark, folder, tmp_path):
     main(["table_jobs.contract_counts_cleaned", folder, out])
     written = {(r["Contract"], r["n"]) for r in spark.read.parquet(out).collect()}
     assert written == {(r["Contract"], r["n"]) for r in table_jobs.contract_counts_cleaned(spark, folder).collect()}
+
+
+def test_temporary_tables_are_removed(spark, folder):
+    with temporary_tables(spark):
+        cleaned = table_jobs.clean_table(spark, folder)
+        files = cleaned.inputFiles()
+        assert cleaned.count() and all(os.path.exists(urlparse(f).path) for f in files)
+    assert files and not any(os.path.exists(urlparse(f).path) for f in files)
