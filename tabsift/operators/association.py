@@ -2,10 +2,10 @@
 
 * :func:`chi_square` - Pearson's independence test, one test per whole column
   (its exact values against the label) or per one-hot slot (indicator of one
-  index value against the label). Runs ``pyspark.ml.stat.ChiSquareTest``,
-  which counts contingency cells with a distributed aggregate; dof is
-  ``(observed feature values - 1) x (observed label values - 1)``, a
-  single-valued side gives dof 0, statistic 0 and p-value 1.
+  index value against the label). One grouped count of all columns' values by
+  label holds every contingency table, so a column may have any number of
+  values; dof is ``(observed feature values - 1) x (observed label values - 1)``,
+  a single-valued side gives dof 0, statistic 0 and p-value 1.
 * :func:`pearson` - Pearson correlation of every ordered column pair, from
   ``regr_sxx/syy/sxy`` aggregates (pairwise NULL skipping, stable one-pass
   updates) or, for many NULL-free columns, one ``Correlation.corr`` pass. A
@@ -20,12 +20,14 @@ import math
 from collections.abc import Sequence
 
 
-from pyspark.ml.stat import ChiSquareTest, Correlation
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsift.operators.encoding import FrequencyIndex, assemble, fit_frequency_index, one_hot, to_vector
+from tabsift.functions.distributions import chi_square_p_value
+from tabsift.operators.encoding import FrequencyIndex, frequency_index, to_vector
 from tabsift.operators.profile import _pairs
+from tabsift.session import materialize
 
 
 def rarer_label(df: DataFrame, label: str) -> str | None:
@@ -45,43 +47,44 @@ def chi_square(
     """Chi-square tests of ``columns`` against ``label``.
 
     Returns ``(feature, slot, value, statistic, dof, p_value)``; ``slot`` and
-    ``value`` are NULL for whole-column tests.
+    ``value`` are NULL for whole-column tests. Rows without a value or a label
+    are left out of that column's test. ``index`` saves ranking the values of a
+    per-slot test again.
     """
     spark = df.sparkSession
-    index = index or fit_frequency_index(df, [*columns, label])
-    suffix = index.suffix
-    coded = index.transform(df, [*columns, label])
-    meta: list[tuple[int, str, int | None, str | None]] = []
+    counts = materialize(_pairs(df, columns, extra=[F.col(label).cast("string").alias("_label")]).where(
+        F.col("value").isNotNull()).groupBy("column", "value", "_label").agg(F.count(F.lit(1)).alias("n")), "contingency")
+    cells = counts.where(F.col("_label").isNotNull()).withColumn(
+        "in_value", F.sum("n").over(Window.partitionBy("column", "value")))
+    with_label = cells.groupBy("column", "_label").agg(F.sum("n").alias("in_label"))
+    whole = with_label.groupBy("column").agg(F.sum("in_label").alias("total"), (F.count(F.lit(1)) - 1).alias("label_dof"))
+    cells = cells.join(with_label, ["column", "_label"]).join(F.broadcast(whole), "column")
+    expected = F.col("in_value") * F.col("in_label") / F.col("total")
+    gap = F.pow(F.col("n") - expected, F.lit(2))
     if per_slot:
-        arrays = []
-        for c in columns:
-            k = index.sizes[c]
-            if k <= 1:
-                continue
-            arrays.append(one_hot(c + suffix, k))
-            for i, value in enumerate(index.values(c)[: k - 1]):
-                meta.append((len(meta), c, i, value))
-        features = assemble([], arrays)
+        index = index or frequency_index(counts.groupBy("column", "value").agg(F.sum("n").alias("n")), columns)
+        last = spark.createDataFrame([(c, index.sizes[c] - 1.0) for c in columns], "column string, last double")
+        slots = index.dictionary.join(F.broadcast(last), "column").where(F.col("idx") < F.col("last"))
+        others = F.col("total") - F.col("in_value")
+        # Labels that never meet the value add what was expected of them, on both sides of the indicator.
+        unmet = F.any_value("total") - F.sum("in_label")
+        sums = cells.groupBy("column", "value").agg(
+            (F.sum(F.try_divide(gap * F.col("total"), expected * others)) +
+             F.try_divide(unmet * F.any_value("in_value"), F.any_value(others))).alias("statistic"),
+            F.when(F.any_value(others) > 0, F.any_value("label_dof")).alias("dof"))
+        tests = slots.join(sums, ["column", "value"], "left").select(
+            F.col("column").alias("feature"), F.col("idx").cast("int").alias("slot"), "value", "statistic", "dof")
     else:
-        features = assemble([c + suffix for c in columns])
-        meta = [(i, c, None, None) for i, c in enumerate(columns)]
-    schema = "featureIndex int, feature string, slot int, value string"
-    described = spark.createDataFrame(meta, schema)
-    if not meta:
-        return described.select(
-            "feature", "slot", "value", *[F.lit(None).cast(t).alias(n) for n, t in
-                                          [("statistic", "double"), ("dof", "int"), ("p_value", "double")]]
-        )
-    vectors = coded.select(to_vector(features).alias("features"), F.col(label + suffix).alias("label"))
-    tests = ChiSquareTest.test(vectors, "features", "label", flatten=True)
-    return tests.join(F.broadcast(described), "featureIndex").select(
-        "feature",
-        "slot",
-        "value",
-        F.col("statistic").cast("double"),
-        F.col("degreesOfFreedom").cast("int").alias("dof"),
-        F.col("pValue").cast("double").alias("p_value"),
-    )
+        values = cells.groupBy("column", "value").agg(F.sum(gap / expected).alias("gaps"), F.sum(expected).alias("met"))
+        sums = values.groupBy("column").agg(F.sum("gaps").alias("gaps"), F.sum("met").alias("met"), F.count(F.lit(1)).alias("k"))
+        every = spark.createDataFrame([(c,) for c in columns], "column string")
+        tests = every.join(F.broadcast(sums.join(whole, "column")), "column", "left").select(
+            F.col("column").alias("feature"), F.lit(None).cast("int").alias("slot"), F.lit(None).cast("string").alias("value"),
+            (F.col("gaps") + F.greatest(F.col("total") - F.col("met"), F.lit(0.0))).alias("statistic"),
+            ((F.col("k") - 1) * F.col("label_dof")).alias("dof"))
+    dof = F.coalesce("dof", F.lit(0)).cast("int")
+    tests = tests.withColumns({"statistic": F.when(dof > 0, F.col("statistic")).otherwise(0.0), "dof": dof})
+    return tests.withColumn("p_value", chi_square_p_value("statistic", "dof"))
 
 
 def pearson(df: DataFrame, columns: Sequence[str], triangle: bool = False) -> DataFrame:

@@ -90,7 +90,12 @@ class FrequencyIndex:
 
 
 def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FrequencyIndex:
-    """Fit frequency dictionaries for ``columns`` from one grouped count; NULL gets no index.
+    """Fit frequency dictionaries for ``columns`` from one grouped count; NULL gets no index."""
+    return frequency_index(category_profile(df, columns), columns, suffix)
+
+
+def frequency_index(counts: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FrequencyIndex:
+    """Frequency dictionaries from counts ``(column, value, n)``.
 
     The counts are written once to the checkpoint folder. When they hold at most
     ``SMALL_DICTIONARY`` entries (checked first) they are ranked with a window
@@ -98,7 +103,7 @@ def fit_frequency_index(df: DataFrame, columns: Sequence[str], suffix: str = "_i
     for constant-map lookups; otherwise ranks come from distributed running
     totals. Either way the dictionary itself stays a DataFrame.
     """
-    counts = materialize(category_profile(df, columns).where(F.col("value").isNotNull()), "counts")
+    counts = materialize(counts.where(F.col("value").isNotNull()), "counts")
     n_entries = counts.count()
     small = n_entries <= SMALL_DICTIONARY
     if small:

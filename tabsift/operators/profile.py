@@ -18,12 +18,12 @@ from tabsift.functions.numbers import is_number, parse_number
 from tabsift.operators.ordering import positions
 
 
-def _pairs(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """Unpivot ``columns`` into ``(column, value)`` rows, keeping ``extra`` columns."""
+def _pairs(df: DataFrame, columns: Sequence[str], extra: Sequence[str | Column] = ()) -> DataFrame:
+    """Unpivot ``columns`` into ``(column, value)`` rows, after the ``extra`` columns."""
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
     ).alias("_p")
-    return df.select(*extra, stacked).select(*extra, "_p.column", "_p.value")
+    return df.select(*extra, stacked).select("*", "_p.column", "_p.value").drop("_p")
 
 
 def _long(one_row: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:

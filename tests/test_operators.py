@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabsift.functions.distributions import chi_square_tail
 from tabsift.functions.numbers import parse_number
 from tabsift.operators import cleaning as ops
 from tabsift.operators import encoding, lookup, ordering, profile
@@ -180,6 +181,35 @@ def test_chi_square_constant_column(spark):
     assert (row["statistic"], row["dof"], row["p_value"]) == (0.0, 0, 1.0)
 
 
+def test_chi_square_of_many_values_and_gaps(spark):
+    # 10,001 values seen twice each, once with either label: expected counts are met exactly.
+    df = spark.range(20_002).selectExpr("cast(id div 2 as string) AS x", "cast(id % 2 as string) AS y", "cast(null as string) AS z")
+    found = {r["feature"]: r for r in chi_square(df, ["x", "z"], "y").collect()}
+    assert found["x"]["dof"] == 10_000 and found["x"]["statistic"] == pytest.approx(0, abs=1e-6) and found["x"]["p_value"] == 1.0
+    assert (found["z"]["statistic"], found["z"]["dof"], found["z"]["p_value"]) == (0.0, 0, 1.0)
+    # Value c meets one label of three only, and rows without value or label don't count.
+    pairs = [("a", "p")] * 5 + [("a", "q")] * 4 + [("b", "q")] * 3 + [("b", "r")] * 2 + [("c", "p")] + [(None, "p"), ("a", None)]
+    df = spark.createDataFrame(pairs, "x string, y string")
+    table = np.array([[5, 4, 0], [0, 3, 2], [1, 0, 0]])
+
+    def statistic(t):
+        expected = np.outer(t.sum(1), t.sum(0)) / t.sum()
+        return ((t - expected) ** 2 / expected).sum()
+
+    whole = chi_square(df, ["x"], "y").first()
+    assert (whole["dof"], whole["statistic"]) == (4, pytest.approx(statistic(table)))
+    slots = {r["value"]: r for r in chi_square(df, ["x"], "y", per_slot=True).collect()}
+    assert {v: r["slot"] for v, r in slots.items()} == {"a": 0, "b": 1}
+    for k, v in enumerate("ab"):
+        assert slots[v]["dof"] == 2
+        assert slots[v]["statistic"] == pytest.approx(statistic(np.array([table[k], table.sum(0) - table[k]])))
+
+
+@pytest.mark.parametrize("x,dof,tail", [(3.841459, 1, 0.05), (5.991465, 2, 0.05), (7.814728, 3, 0.05), (23.20925, 10, 0.01), (0, 5, 1), (1, 0, 1)])
+def test_chi_square_tail_at_table_values(x, dof, tail):
+    assert chi_square_tail(x, dof) == pytest.approx(tail, rel=1e-5)
+
+
 def test_pearson_small_and_constant(spark):
     df = spark.createDataFrame([(1.0, 1.0, 5.0), (2.0, 3.0, 5.0), (3.0, 2.0, 5.0)], "a double, b double, k double")
     r = {(x["col_a"], x["col_b"]): x["r"] for x in pearson(df, ["a", "b", "k"]).collect()}
