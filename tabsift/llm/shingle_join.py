@@ -2,7 +2,7 @@
 
 1.  Documents with equal shingle sets are one document from here on.
 2.  A partner holds at least three quarters of a document's shingles. So a
-    document stays only if that many of its shingles occur in another set.
+    document goes if over a quarter of them are found to be in no other set.
 3.  Two linked sets share one of their rarest shingles (a quarter of each set
     and one more). Documents that share such a shingle, directly or through
     others, form a block; all links lie within blocks.
@@ -36,9 +36,11 @@ from tabsift.session import materialize
 SHINGLE_WORDS = 5
 #: Two sets are linked if 100 * (shingles in both) >= SIMILARITY * (shingles in either).
 SIMILARITY = 75
-#: Shingles of a block that one task compares, and of a slice of the shingle space that one task counts.
+#: Of so many eighths of all shingles it is asked whether other sets hold them. A set with more than a quarter of its
+#: shingles among those that none does has no partner, whatever the rest; most sets show that with three eighths.
+PROBED_EIGHTHS = 3
+#: Shingles of a block that one task compares.
 TILE_SHINGLES = 2_000_000
-SLICE_SHINGLES = 1_000_000
 SET_SUMMARY = "struct<n_shingles: long, set_a: long, set_b: long>"
 _FANOUT = 8
 
@@ -88,110 +90,26 @@ def set_summary(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["n_shingles", "set_a", "set_b"])
 
 
-_PIECE = "slice int, part long, sets binary, credits binary, owners binary, single binary, several binary"
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in fp.chunks(batch.column(0)):
+            found = ShingleSets.of(chunk)
+            probed = found.shingles % np.uint64(8) < PROBED_EIGHTHS
+            owner = np.repeat(found.identities(1).view(np.int64), found.sizes())[probed]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owner), pa.array(found.shingles[probed].view(np.int64))], ["set_a", "shingle"])
 
 
-def _pieces(sets: np.ndarray, owners: np.ndarray, shingles: np.ndarray, slices: int) -> Iterator[tuple]:
-    """Cut the shingles of some sets into slices of the shingle space.
+def unshared_shingles(documents: DataFrame, text: str) -> DataFrame:
+    """set_a and n_unshared: how many of each set's probed shingles no other set holds; sets without any are left out.
 
-    A shingle that several of these sets hold is known to be shared: its sets
-    are credited here, and it travels once. Any other travels with its set. A
-    slice names only the sets that it has shingles of, and one slice all sets
-    with their credits.
+    Only a shingle's first and last holder are compared, so one that very many
+    documents hold is combined before the shuffle and takes no more room than
+    any other.
     """
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if len(shingles) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(starts, len(shingles)))
-    credits = np.bincount(owners[np.repeat(counts > 1, counts)], minlength=len(sets)).astype(np.uint32)
-    part = int(fp.mix(np.array([fp.mix(sets).sum()], dtype=np.uint64)).view(np.int64)[0])
-    single, several = starts[counts == 1], starts[counts > 1]
-    width = (1 << 64) // slices + 1
-    edges = np.array([min(i * width, (1 << 64) - 1) for i in range(slices)], dtype=np.uint64)
-    cut = np.append(np.searchsorted(shingles[single], edges), len(single))
-    cut_several = np.append(np.searchsorted(shingles[several], edges), len(several))
-    # Within a slice its place in the shingle space is known, so 32 further bits tell shingles apart.
-    near = ((shingles - edges[np.searchsorted(edges, shingles, side="right") - 1]) >> np.uint64(
-        max(0, width.bit_length() - 32))).astype(np.uint32)
-    for i in range(slices):
-        one, more = single[cut[i]:cut[i + 1]], several[cut_several[i]:cut_several[i + 1]]
-        named, owner, credited = sets, owners[one], credits
-        if i != part % slices:
-            held, owner = np.unique(owner, return_inverse=True)
-            named, credited = sets[held], credits[:0]
-        yield (i, part, named.tobytes(), credited.tobytes(),
-               owner.astype(np.uint16).tobytes(), near[one].tobytes(), near[more].tobytes())
-
-
-def _cut_by_shingle(slices: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in _PIECE.split(", ")]
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            ids, sizes, shingles = map(np.concatenate, zip(*held))
-            held.clear()
-            sets, first = np.unique(ids, return_index=True)
-            of = np.full(len(ids), len(sets))
-            of[first] = np.arange(len(sets))
-            owners = np.repeat(of, sizes)
-            kept = owners < len(sets)
-            rows = list(zip(*_pieces(sets, owners[kept], shingles[kept], slices)))
-            types = [pa.int32(), pa.int64()] + [pa.binary()] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names)
-
-        rows = total = 0
-        for batch in batches:
-            for chunk in fp.chunks(batch.column(0), rows=10_000):
-                found = ShingleSets.of(chunk)
-                held.append((found.identities(1), found.sizes(), found.shingles))
-                rows, total = rows + len(found.sizes()), total + len(found.shingles)
-                if rows > 50_000 or total > 1_000_000:
-                    yield flush()
-                    rows = total = 0
-        if held:
-            yield flush()
-
-    return cut
-
-
-def _count_shared(table: pa.Table) -> pa.Table:
-    """For each part and set, how many of its shingles in this slice another set holds too."""
-    pieces = table.to_pylist()
-    sets = [np.frombuffer(p["sets"], np.uint64) for p in pieces]
-    owners = [np.frombuffer(p["owners"], np.uint16) for p in pieces]
-    shingles = np.concatenate([np.frombuffer(p["single"], np.uint32) for p in pieces])
-    several = np.unique(np.concatenate([np.frombuffer(p["several"], np.uint32) for p in pieces]))
-    holder = np.concatenate([s[o] for s, o in zip(sets, owners)])
-    place = np.concatenate([o + np.int64(before) for o, before in zip(
-        owners, np.cumsum([0] + [len(s) for s in sets[:-1]]))])
-    order = np.argsort(shingles)
-    shingles, holder, place = shingles[order], holder[order], place[order]
-    credits = np.zeros(sum(map(len, sets)), dtype=np.int64)
-    if len(shingles):
-        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-        shared = np.minimum.reduceat(holder, starts) != np.maximum.reduceat(holder, starts)
-        shared |= np.isin(shingles[starts], several)
-        held = np.repeat(shared, np.diff(np.append(starts, len(shingles))))
-        credits += np.bincount(place[held], minlength=len(credits))
-    credits += np.concatenate([np.frombuffer(p["credits"], np.uint32) if p["credits"] else np.zeros(len(s), np.uint32)
-                               for p, s in zip(pieces, sets)])
-    part = np.repeat(np.array([p["part"] for p in pieces], dtype=np.int64), [len(s) for s in sets])
-    some = np.flatnonzero(credits)
-    return pa.table({"part": part[some], "set_a": np.concatenate(sets).view(np.int64)[some], "n_shared": credits[some]})
-
-
-def shared_shingles(documents: DataFrame, text: str, total: int) -> DataFrame:
-    """set_a and n_shared: how many shingles of each set occur in another set as well.
-
-    At worst a shingle counts as shared though it is not, once in thousands;
-    that lets a document through to the exact comparison, never out of it.
-    """
-    slices = total // SLICE_SHINGLES + 1
-    pieces = documents.select(text).mapInArrow(_cut_by_shingle(slices), _PIECE)
-    counted = pieces.groupBy("slice").applyInArrow(_count_shared, "part long, set_a long, n_shared long")
-    return counted.groupBy("part", "set_a").agg(F.sum("n_shared").alias("n")).groupBy("set_a").agg(
-        F.max("n").alias("n_shared"))
+    held = documents.select(text).mapInArrow(_shingle_rows, "set_a long, shingle long")
+    holders = held.groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last"))
+    return holders.where("set_a = last").groupBy("set_a").agg(F.count(F.lit(1)).alias("n_unshared"))
 
 
 def rare_shingle_blocks(sets: DataFrame) -> DataFrame:
@@ -352,9 +270,9 @@ def similar_groups(documents: DataFrame, doc: str = "doc_id", text: str = "text"
     summary = materialize(texts.select("doc", F.arrow_udf(set_summary, SET_SUMMARY)("text").alias("set")).select("doc", "set.*"), "set-summaries")
     identity = ["n_shingles", "set_a", "set_b"]
     different = summary.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc").alias("first_doc"))
-    total = different.agg(F.sum("n_shingles")).first()[0] or 0
-    candidates = materialize(different.join(shared_shingles(texts, "text", total), "set_a").where(
-        100 * F.col("n_shared") >= SIMILARITY * F.col("n_shingles")).select("first_doc"), "candidates")
+    n_shared = F.col("n_shingles") - F.coalesce("n_unshared", F.lit(0))
+    candidates = materialize(different.join(unshared_shingles(texts, "text"), "set_a", "left").where(
+        100 * n_shared >= SIMILARITY * F.col("n_shingles")).select("first_doc"), "candidates")
     sets = materialize(shingle_lists(rows_with_ids(texts, candidates, "doc")), "shingle-sets")
     groups = connected_components(link_blocks(sets, rare_shingle_blocks(sets)))
     joined = summary.join(different, identity, "left").join(groups, F.col("first_doc") == F.col("node"), "left")

@@ -28,9 +28,8 @@ def test_similar_groups(documents, texts):
     assert len({c for _, c in want.values()}) < len(want) - 5
 
 
-def test_similar_groups_in_tiles_and_slices(documents, texts, monkeypatch):
+def test_similar_groups_in_tiles(documents, texts, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE_SHINGLES", 100)
-    monkeypatch.setattr(shingle_join, "SLICE_SHINGLES", 500)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(documents).collect()}
     assert got == plain.groups(texts)
 
