@@ -24,14 +24,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.llm.selection import send_few_texts_at_a_time
+
 #: How the .tiktoken rank files split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Matches up to this many bytes are merged directly.
 LEAF_BYTES = 24
-#: Encoded matches a worker remembers: the first it meets, which frequent ones are among (about 150 MB).
-REMEMBERED = 700_000
+#: Encoded matches a worker remembers: the first it meets, which frequent ones are among (about 60 MB).
+REMEMBERED = 300_000
 NO_RANK = 1 << 60
 
 
@@ -134,4 +136,5 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
 def with_token_ids(documents: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """All rows and columns of ``documents`` plus the column ``ids``, which replaces one of that name."""
+    send_few_texts_at_a_time(documents.sparkSession)
     return documents.withColumn(ids, encode(F.col(text), ranks))

@@ -1,8 +1,8 @@
-"""Giving rows their own numbers, and picking the rows of a large table whose identifiers are listed in a small one."""
+"""Help with large tables of texts: giving rows their own numbers, picking rows by a list of identifiers, and sizing batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.session import materialize
@@ -31,3 +31,14 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     place = F.monotonically_increasing_id()  # deals out the rows of one identifier, or without any
     ordered = rows.withColumn("row_id", place).sort(F.col(order).asc_nulls_last(), "row_id")
     return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), name)
+
+
+def send_few_texts_at_a_time(spark: SparkSession, rows: int = 1_000) -> None:
+    """Have Python workers of this session get ``rows`` rows at a time, unless it has a smaller limit.
+
+    Spark's own limit suits rows of numbers; as many whole texts take hundreds
+    of megabytes in each worker and in the executor beside it.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
