@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.llm import byte_bpe, decontamination, line_frequency, quality, shingle_join
-from tabsift.llm.selection import number_rows, rows_with_ids
+from tabsift.llm.selection import number_rows, rows_with_ids, send_few_texts_at_a_time
 from tabsift.session import materialize
 from tabsift.sources.tables import read_table
 
@@ -22,6 +22,7 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Number the documents and drop those that the quality rules reject."""
+    send_few_texts_at_a_time(spark)
     numbered = number_rows(documents, "doc_id", "numbered-documents")
     return _without(numbered, quality.judge_documents(numbered, "row_id").where(~F.col("kept")))
 
