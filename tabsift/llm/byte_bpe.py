@@ -30,10 +30,12 @@ from tabsift.llm.selection import send_few_texts_at_a_time
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Matches up to this many bytes are merged directly.
-LEAF_BYTES = 24
-#: Encoded matches a worker remembers: the first it meets, which frequent ones are among (about 60 MB).
-REMEMBERED = 300_000
+#: Pieces up to this many bytes are merged directly; longer ones are halved.
+LEAF_BYTES = 12
+#: So many ids are looked up at a time when decoding; longer runs are halved.
+LEAF_IDS = 256
+#: Encoded matches a worker remembers: the first it meets, which frequent ones are among (about 120 MB).
+REMEMBERED = 600_000
 NO_RANK = 1 << 60
 
 
@@ -56,7 +58,11 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        """The bytes of both halves, one after the other."""
+        if len(ids) <= LEAF_IDS:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        half = len(ids) // 2
+        return self.decode(ids[:half]) + self.decode(ids[half:])
 
     def __missing__(self, match: str) -> tuple[int, ...]:
         data = match.encode()
@@ -131,7 +137,8 @@ def decode(ids: Column, ranks: bytes) -> Column:
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
         return pa.array((work.decode(flat[a:b]) for a, b in zip([0, *ends], ends)), type=pa.binary())
 
-    return token_bytes(ids)
+    # Without a step between the two, Spark would encode once more to feed this function with fresh ids.
+    return token_bytes(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def with_token_ids(documents: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:

@@ -38,3 +38,14 @@ def test_joined_halves_equal_direct_merging(ranks, library):
     for _ in range(400):
         data = bytes(rng.choice(b"aaabnthe  s\xc3\xa9-=") for _ in range(rng.randint(1, 300)))
         assert work.encode_tree(data) == work.merge(data) == library._encode_single_piece(data)
+
+
+def test_ordinary_words_are_joined_from_halves(ranks, library, monkeypatch):
+    work, joined = byte_bpe.Encoder(ranks), []
+    join = work.join
+    monkeypatch.setattr(work, "join", lambda left, right: joined.append(work.decode(left + right)) or join(left, right))
+    text = "The lighthouse keeper mistrusted unseaworthiness and counterclockwise staircases. " * 40
+    ids = work.encode(text)
+    assert ids == library.encode_ordinary(text) and len(ids) > 2 * byte_bpe.LEAF_IDS
+    assert b" unseaworthiness" in joined
+    assert work.decode(ids) == text.encode()  # halved more than once
