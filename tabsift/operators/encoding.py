@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tabsift.operators.lookup import look_up
 from tabsift.operators.ordering import positions
 from tabsift.operators.profile import category_profile
-from tabsift.session import materialize
+from tabsift.session import avoid_interpreted_methods, materialize
 
 # Dictionaries with at most this many entries are ranked by one window a column; a column with more cannot be listed.
 SMALL_DICTIONARY = 100_000
@@ -181,6 +181,7 @@ class Encoder:
         With ``unseen_as_commonest`` a category value that the encoder was not
         fitted on counts as the column's most frequent one, whose index is 0.
         """
+        avoid_interpreted_methods(df.sparkSession)
         label = [self.label] if self.label in df.columns else []
         indexed = self.index.transform(df, [*self.categories, *label])
         place = {c: F.col(c + self.index.suffix) for c in self.categories}

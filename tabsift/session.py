@@ -55,6 +55,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def avoid_interpreted_methods(spark: SparkSession) -> None:
+    """Have this session split the code of wide projections, unless it has a smaller limit.
+
+    The JVM never compiles a method of over 8,000 bytes of bytecode but
+    interprets it, which takes several times as long a row.
+    """
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    if int(spark.conf.get(setting)) > 8_000:
+        spark.conf.set(setting, 8_000)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`materialize` writes inside the ``with`` block when it ends.

@@ -44,3 +44,14 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
     write(batch.limit(1), 0)  # stopped halfway
     write(batch, 0)
     assert sorted(map(tuple, streams.read_changelog(spark, out, ["key"], ["n"]).collect())) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_encoding_keeps_methods_small_enough_to_compile(spark):
+    from tabsift.operators.encoding import fit_encoder
+
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(setting)
+    rows = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, "y"), ("b", 3.0, "y")], "c string, m double, label string")
+    encoded = fit_encoder(rows, "label").transform(rows)
+    assert int(spark.conf.get(setting)) <= 8_000
+    assert sorted(tuple(r.features) for r in encoded.collect()) == [(0.0, 1.0), (1.0, 2.0), (1.0, 3.0)]
