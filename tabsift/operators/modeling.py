@@ -3,8 +3,9 @@
 * :func:`keyed_split` - an unstratified random split where each row's side
   depends only on its values and the seed (a 64-bit hash of the row), so it
   is the same for any partitioning or row order, unlike ``randomSplit``.
-* :func:`fit_logistic` / :func:`predict` - ``pyspark.ml`` logistic regression
-  (L-BFGS with distributed gradient aggregation), defaults otherwise.
+* :func:`fit_logistic` / :func:`predict` - logistic regression by the Newton steps
+  of :mod:`tabsift.operators.logistic`; with more than two labels or very many
+  features by ``pyspark.ml`` (L-BFGS with distributed gradient aggregation).
 * :func:`auc_from_predictions` - area under the ROC curve of a 0/1 prediction,
   i.e. balanced accuracy (TPR + TNR) / 2, from one conditional aggregate.
 * :func:`auc_exact` - exact ROC area of a real score with ties counted half:
@@ -28,9 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.encoding import to_vector
+from tabsift.operators.logistic import LogisticModel, fit_models
 from tabsift.operators.ordering import running_totals
 
 HASH_RANGE = 1 << 40
+#: With more features than this, their second derivatives are too many to add up.
+NEWTON_FEATURES = 1_000
 
 
 def split_fraction(columns: Sequence[str], seed: int) -> Column:
@@ -57,35 +61,46 @@ def keyed_split(
 
 
 def fit_logistic(
-    df: DataFrame, features: str = "features", label: str = "LabelInd", weight: str | None = None, **params
-) -> LogisticRegressionModel:
+    df: DataFrame, features: str = "features", label: str = "LabelInd", weight: str | None = None,
+    tol: float = 1e-4, maxIter: int = 100,
+) -> LogisticModel | LogisticRegressionModel:
     """Unregularised logistic regression with intercept on an ``array<double>`` or vector column.
 
-    A row counts as often as its ``weight`` says, or once.
+    A row counts as often as its ``weight`` says, or once. ``df`` is read once a
+    step, about ten times, so it should be written or cached.
     """
-    settings = dict(maxIter=100, regParam=0.0, elasticNetParam=0.0, tol=1e-6, fitIntercept=True,
-                    standardization=True, threshold=0.5)
-    settings.update(params)
-    vec = df.select(_as_vector(df, features).alias("_features"), F.col(label).cast("double").alias("_label"),
-                    *([F.col(weight).cast("double").alias("_weight")] if weight else []))
-    if weight:
-        settings["weightCol"] = "_weight"
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", **settings).fit(vec)
+    rows = df.select(_as_array(df, features).alias("_features"), F.col(label).cast("double").alias("_label"),
+                     (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"))
+    width, top = rows.agg(F.max(F.size("_features")), F.max("_label")).first()
+    if width is not None and (width > NEWTON_FEATURES or top > 1):
+        return _fit_by_gradients(rows)
+    return fit_models(rows, [(0.0, 0)], width or 0, tol, maxIter)[0]
+
+
+def _fit_by_gradients(rows: DataFrame) -> LogisticRegressionModel:
+    settings = dict(maxIter=500, regParam=0.0, elasticNetParam=0.0, tol=1e-10, fitIntercept=True, standardization=True, threshold=0.5)
+    vectors = rows.withColumn("_features", to_vector("_features"))
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", **settings).fit(vectors)
     if model.hasSummary and model.summary.totalIterations >= settings["maxIter"]:
-        warnings.warn(f"the fit stopped at its limit of {settings['maxIter']} iterations", stacklevel=2)
+        warnings.warn(f"the fit stopped at its limit of {settings['maxIter']} iterations", stacklevel=3)
     return model
 
 
-def predict(model: LogisticRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
+def predict(model: LogisticModel | LogisticRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
     """Add class-1 ``probability`` and 0/1 ``prediction`` (probability above the threshold)."""
-    threshold = model.getThreshold()
-    scored = model.transform(df.withColumn("_features", _as_vector(df, features)))
-    prob = vector_to_array(F.col(model.getProbabilityCol())).getItem(1)
-    return scored.select(
-        *df.columns,
-        prob.alias("probability"),
-        F.when(prob > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-    )
+    if isinstance(model, LogisticModel):
+        scored, threshold = df, model.threshold
+        prob = model.probability(_as_array(df, features))
+    else:
+        threshold = model.getThreshold()
+        scored = model.transform(df.withColumn("_features", _as_vector(df, features)))
+        prob = vector_to_array(F.col(model.getProbabilityCol())).getItem(1)
+    return scored.select(*df.columns, prob.alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def _as_array(df: DataFrame, features: str) -> Column:
+    return F.col(features) if dict(df.dtypes)[features].startswith("array") else vector_to_array(features)
 
 
 def _as_vector(df: DataFrame, features: str) -> Column:

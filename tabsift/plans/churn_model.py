@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.encoding import Encoder
 from tabsift.operators.impute import Imputation
+from tabsift.operators.logistic import LogisticModel
 from tabsift.operators.modeling import auc_of, fit_logistic, predict
 from tabsift.operators.records import first_deliveries
 from tabsift.plans import cleaning as recipe
 from tabsift.plans import study
 from tabsift.plans.spec import ColumnRoles
+from tabsift.session import materialize
 
 
 @dataclass
@@ -29,7 +30,7 @@ class ChurnModel:
 
     fills: Imputation
     encoder: Encoder
-    model: LogisticRegressionModel
+    model: LogisticModel | LogisticRegressionModel
     labels: list[str]
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -50,11 +51,8 @@ def fit_churn_model(raw: DataFrame, roles: ColumnRoles) -> ChurnModel:
     """Fit the model without a penalty on every row of the cleaned table, to the largest likelihood."""
     stages = recipe.cleaning_stages(raw, roles)
     encoder = study.cleaned_encoder(stages.cleaned, roles)
-    encoded = encoder.transform(stages.cleaned).select("features", study.LABEL_INDEX).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_logistic(encoded, "features", study.LABEL_INDEX, **study.TO_THE_MAXIMUM)
-    finally:
-        encoded.unpersist()
+    encoded = materialize(encoder.transform(stages.cleaned).select("features", study.LABEL_INDEX), "encoded")
+    model = fit_logistic(encoded, "features", study.LABEL_INDEX)
     return ChurnModel(stages.fills, encoder, model, encoder.index.values(roles.label))
 
 

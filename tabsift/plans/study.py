@@ -32,13 +32,11 @@ from tabsift.operators.modeling import auc_exact, auc_from_predictions, fit_logi
 from tabsift.operators.profile import category_profile, null_profile, value_counts_sorted
 from tabsift.plans import cleaning as recipe
 from tabsift.plans.spec import ColumnRoles
-from tabsift.session import checkpoint_dir
+from tabsift.session import checkpoint_dir, materialize
 
 SEED = 250
 WEIGHTS = (0.8, 0.2)
 LABEL_INDEX = "LabelInd"
-#: Settings that take a fit to the largest likelihood, within 0.001 of each probability.
-TO_THE_MAXIMUM = {"tol": 1e-10, "maxIter": 500}
 METRICS_SCHEMA = "variant string, n_train bigint, n_test bigint, auc double"
 
 
@@ -74,16 +72,11 @@ SCORES = {"prediction": auc_from_predictions, "probability": auc_exact}
 def run_branch(df: DataFrame, encoder: Encoder, variant: str, score: str = "prediction") -> BranchRun:
     """Encode, split, fit on train rows and score test rows of one branch."""
     encoded = split_rows(encoder.transform(df), key=list(df.columns)).select("features", LABEL_INDEX, "split")
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["split"]: r["n"] for r in encoded.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        train = encoded.where(F.col("split") == "train")
-        test = encoded.where(F.col("split") == "test")
-        model = fit_logistic(train, "features", LABEL_INDEX)
-        scored = predict(model, test, "features")
-        auc = SCORES[score](scored, LABEL_INDEX, score).first()["auc"]
-    finally:
-        encoded.unpersist()
+    encoded = materialize(encoded, "encoded")
+    counts = {r["split"]: r["n"] for r in encoded.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", LABEL_INDEX)
+    scored = predict(model, encoded.where(F.col("split") == "test"), "features")
+    auc = SCORES[score](scored, LABEL_INDEX, score).first()["auc"]
     return BranchRun(variant, counts.get("train", 0), counts.get("test", 0), auc)
 
 

@@ -169,8 +169,8 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted model of the cleaned branch as ``(term, coefficient)``: intercept, then one per slot."""
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
-    encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **study.TO_THE_MAXIMUM)
+    encoded = materialize(study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns)), "encoded")
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX)
     names = [f"{c}={v}" if v is not None else c for _, c, v, _ in encoder.slot_map()]
     rows = [("intercept", -1, float(model.intercept))]
     rows += [(n, i, float(w)) for i, (n, w) in enumerate(zip(names, model.coefficients.toArray()))]
@@ -181,8 +181,8 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out cleaned rows with the class-1 probability and 0/1 prediction of the fitted model."""
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
-    encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX, **study.TO_THE_MAXIMUM)
+    encoded = materialize(study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns)), "encoded")
+    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX)
     test = encoded.where(F.col("split") == "test")
     scored = predict(model, test, "features")
     return scored.select(*cleaned.columns, study.LABEL_INDEX, "probability", "prediction")

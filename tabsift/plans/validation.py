@@ -1,9 +1,9 @@
 """Choices behind the churn model, put to the test: its penalty, and each step of the cleaning recipe.
 
 Rows fall into folds and sides by their own values and the seed, so results do
-not depend on how the data is partitioned. The fits of one study are
-submitted from concurrent threads: each runs many small jobs over the same
-cached rows, which then overlap.
+not depend on how the data is partitioned. The fits of a cross-validation share
+each pass over the rows; those of the ablation, whose rows differ, are submitted
+from concurrent threads.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.operators.logistic import fit_models
 from tabsift.operators.modeling import auc_of, fit_logistic, predict, split_fraction
 from tabsift.plans import cleaning as recipe
 from tabsift.plans import study
@@ -37,21 +37,19 @@ def tune_penalty(raw: DataFrame, roles: ColumnRoles, penalties: tuple[float, ...
     """
     cleaned = materialize(recipe.clean_table(raw, roles), "cleaned")
     fold = F.floor(split_fraction(cleaned.columns, study.SEED) * folds).cast("int").alias("fold")
-    encoded = study.cleaned_encoder(cleaned, roles).transform(cleaned).select("features", study.LABEL_INDEX, fold)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(penalty: float, k: int) -> tuple[float, int, int, float | None]:
-        model = fit_logistic(encoded.where(F.col("fold") != k), "features", study.LABEL_INDEX, regParam=penalty, maxIter=300)
-        scored = predict(model, encoded.where(F.col("fold") == k))
-        n_test, auc = scored.agg(F.count(F.lit(1)), auc_of(study.LABEL_INDEX, "prediction")).first()
-        return penalty, k, n_test, auc
-
-    try:
-        total = encoded.count()
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            runs = list(pool.map(fit, *zip(*[(p, k) for p in penalties for k in range(folds)])))
-    finally:
-        encoded.unpersist()
+    encoder = study.cleaned_encoder(cleaned, roles)
+    encoded = materialize(encoder.transform(cleaned).select("features", study.LABEL_INDEX, fold), "encoded")
+    width = len(encoder.slot_map())
+    rows = encoded.select("features", study.LABEL_INDEX, *[(F.col("fold") != k).cast("double").alias(f"not_{k}") for k in range(folds)])
+    fits = [(p, k) for p in penalties for k in range(folds)]
+    models = dict(zip(fits, fit_models(rows, fits, width)))
+    scored = encoded.select("fold", study.LABEL_INDEX, *[
+        F.coalesce(*[F.when(F.col("fold") == k, models[p, k].prediction(F.col("features"))) for k in range(folds)]).alias(f"said_{i}")
+        for i, p in enumerate(penalties)])
+    tested = {r["fold"]: r for r in scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), *[auc_of(study.LABEL_INDEX, f"said_{i}").alias(f"auc_{i}") for i in range(len(penalties))]).collect()}
+    total = sum(r["n"] for r in tested.values())
+    runs = [(p, k, tested[k]["n"], tested[k][f"auc_{penalties.index(p)}"]) if k in tested else (p, k, 0, None) for p, k in fits]
     scores = {p: [auc for penalty, _, _, auc in runs if penalty == p and auc is not None] for p in penalties}
     chosen = max(penalties, key=lambda p: (fmean(scores[p]) if scores[p] else -1.0, p))
     return raw.sparkSession.createDataFrame(
@@ -98,15 +96,12 @@ def cleaning_ablation(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
         both = rows.withColumn("_weight", weight).unionByName(test.withColumn("_weight", once))
         encoded = study.cleaned_encoder(both.drop("_rows", "_unfilled", "_weight", "split"), roles).transform(both).select(
             "features", "_weight", "split", (F.col(roles.label) == rarer).cast("double").alias("actual"))
-        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            training = encoded.where(F.col("split") == "train")
-            model = fit_logistic(training, "features", "actual", weight="_weight", maxIter=300)
-            n_test, auc = predict(model, encoded.where(F.col("split") == "test")).agg(
-                F.count(F.lit(1)), auc_of("actual", "prediction")).first()
-            return study.BranchRun(variant, training.agg(F.sum("_weight")).first()[0], n_test, auc)
-        finally:
-            encoded.unpersist()
+        encoded = materialize(encoded, "encoded")
+        training = encoded.where(F.col("split") == "train")
+        model = fit_logistic(training, "features", "actual", weight="_weight")
+        n_test, auc = predict(model, encoded.where(F.col("split") == "test")).agg(
+            F.count(F.lit(1)), auc_of("actual", "prediction")).first()
+        return study.BranchRun(variant, training.agg(F.sum("_weight")).first()[0], n_test, auc)
 
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         return study.metrics_frame(raw.sparkSession, list(pool.map(run, variants)))

@@ -124,3 +124,27 @@ def test_ablation_tests_all_variants_on_the_same_rows(spark, data_root, scale):
     n = {v: x.n_train for v, x in rows.items()}
     assert n["unfilled"] <= n["full"] <= n["outliers_kept"] and n["full"] <= n["repeats_kept"]
     assert all(0.5 < x.auc < 1 for x in rows.values())
+
+
+def test_models_share_each_pass_over_the_rows(spark, monkeypatch):
+    from tabsift.operators import logistic
+
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=2000), rng.normal(size=2000) * 50 + 300, rng.integers(0, 2, 2000)])
+    x = np.column_stack([x, 1 - x[:, 2]])  # the last two always add up to one
+    y = (rng.random(2000) < 1 / (1 + np.exp(-x[:, 0] + x[:, 2]))).astype(float)
+    half = np.arange(2000) % 2
+    rows = spark.createDataFrame([(a.tolist(), float(b), 1.0, float(h)) for a, b, h in zip(x, y, half)],
+                                 "x array<double>, y double, every double, half double").cache()
+    passes, add_up = [], logistic._add_up
+    monkeypatch.setattr(logistic, "_add_up", lambda *a: passes.append(1) or add_up(*a))
+    fits = [(0.0, 0), (0.1, 0), (0.1, 1)]
+    models = logistic.fit_models(rows, fits, 4)
+    assert len(passes) <= 8
+    for (penalty, part), model in zip(fits, models):
+        own = half == 1 if part else half >= 0
+        margin = model.intercept + x @ model.coefficients.toArray()
+        p = 1 / (1 + np.exp(-margin[own]))
+        # At the largest likelihood the penalty's slope balances that of the mean loss.
+        slope = x[own].T @ (p - y[own]) / own.sum() + penalty * model.coefficients.toArray() * x[own].var(axis=0, ddof=1)
+        assert np.max(np.abs(slope / x.std(axis=0))) < 1e-5 and abs((p - y[own]).mean()) < 1e-5
