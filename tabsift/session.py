@@ -66,6 +66,18 @@ def avoid_interpreted_methods(spark: SparkSession) -> None:
         spark.conf.set(setting, 8_000)
 
 
+def list_folders_in_few_tasks(spark: SparkSession) -> None:
+    """Have this session list many folders with a few tasks a core, unless it has a smaller limit.
+
+    Spark otherwise starts a task for each of up to 10,000 folders, which takes
+    far longer than looking into the folder.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(setting)) > tasks:
+        spark.conf.set(setting, tasks)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`materialize` writes inside the ``with`` block when it ends.

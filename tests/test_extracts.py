@@ -172,3 +172,47 @@ def test_files_that_piled_up_share_a_batch(spark, tmp_path):
         found[name] = (spark.read.parquet(out).select("batch_id").distinct().count(), sorted(map(tuple, streams.read_inventory(spark, out).collect())))
     assert found["piled"][0] == 1 and found["single"][0] == len(names)
     assert found["piled"][1] == found["single"][1] and [r[-1] for r in found["piled"][1]] == [False, False, True, False]
+
+
+def test_running_counts_keep_few_state_partitions(spark, tmp_path):
+    from tabsift.streaming import extracts as streams
+
+    for i in range(3):
+        folder = tmp_path / "landing" / f"file_id={i}"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text(f"p,q\n{i},2\n")
+    files = spark.createDataFrame([(i, "x") for i in range(3)], "file_id long, source_system string")
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        for name in ("category", "label"):
+            out = str(tmp_path / name)
+            rows = streams.extract_rows(spark, landing, ["p", "q"])
+            query = (streams.running_category_profile(rows, ["q"], out, f"{out}-checkpoint") if name == "category"
+                     else streams.running_label_counts(rows, files, "q", out, f"{out}-checkpoint"))
+            query.awaitTermination()
+            assert len(os.listdir(f"{out}-checkpoint/state/0")) <= spark.sparkContext.defaultParallelism + 1
+            assert [r["n"] for r in spark.read.parquet(out).collect()] == [3]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_landed_folders_are_listed_in_few_tasks(spark, tmp_path):
+    from tabsift.streaming import extracts as streams
+
+    for i in range(40):
+        folder = tmp_path / f"file_id={i}"
+        folder.mkdir()
+        (folder / "part.txt").write_text("p\n1\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10_000)
+    try:
+        streams.extract_rows(spark, str(tmp_path), ["p"])
+        assert int(spark.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, 2)
+        streams.extract_lines(spark, str(tmp_path))
+        assert spark.conf.get(setting) == "2"
+    finally:
+        spark.conf.set(setting, before)
