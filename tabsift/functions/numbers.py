@@ -22,9 +22,8 @@ def _col(c: str | Column) -> Column:
 
 
 def number_text(c: str | Column) -> Column:
-    """The numeric part of the text, or NULL when the text does not parse."""
-    col = _col(c)
-    return F.when(col.rlike(NUMBER_PATTERN), F.regexp_extract(col, NUMBER_PATTERN, 1))
+    """The numeric part of the text, or an empty text when it does not parse."""
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
 
 
 def is_number(c: str | Column) -> Column:

@@ -37,6 +37,8 @@ from tabsift.session import avoid_interpreted_methods, materialize
 SMALL_DICTIONARY = 100_000
 # A gathered column dictionary this short is applied as a constant map inside the projection.
 LITERAL_MAP = 1_000
+# The one-hot blocks of a column with at most so many values are listed ready-made.
+LISTED_BLOCKS = 32
 
 
 @dataclass
@@ -183,18 +185,29 @@ class Encoder:
         """
         avoid_interpreted_methods(df.sparkSession)
         label = [self.label] if self.label in df.columns else []
-        indexed = self.index.transform(df, [*self.categories, *label])
-        place = {c: F.col(c + self.index.suffix) for c in self.categories}
+        listed = {c for c, _ in self.category_blocks() if self.mode == "onehot" and c in self.index.local and self.index.sizes[c] <= LISTED_BLOCKS}
+        placed = [c for c in self.categories if c not in listed]
+        indexed = self.index.transform(df, [*placed, *label])
+        place = {c: F.col(c + self.index.suffix) for c in placed}
         if unseen_as_commonest:
             place = {c: F.coalesce(idx, F.lit(0.0)) for c, idx in place.items()}
         measures = [F.col(c) for c in self.numeric]
         if self.mode == "ordinal":
             encoded = assemble([*place.values(), *measures])
         else:
-            encoded = assemble(measures, [one_hot(place[c], k + 1) for c, k in self.category_blocks()])
+            encoded = assemble(measures, [
+                self._listed_block(c, k, unseen_as_commonest) if c in listed else one_hot(place[c], k + 1)
+                for c, k in self.category_blocks()])
         return indexed.select(
             *df.columns, encoded.alias(features), *[F.col(c + self.index.suffix).alias(self.label_index) for c in label])
 
+    def _listed_block(self, column: str, k: int, unseen_as_commonest: bool) -> Column:
+        """The ``k`` slots of a column with few values, taken ready-made from a constant map."""
+        blocks = [F.array(*[F.lit(float(i == slot)) for slot in range(k)]) for i in range(k + 1)]
+        values = F.array(*[F.lit(v) for v in self.index.local[column]])
+        found = F.try_element_at(F.map_from_arrays(values, F.array(*blocks)), F.col(column).cast("string"))
+        return F.coalesce(found, blocks[0 if unseen_as_commonest else k])
+
     def slot_map(self) -> list[tuple[int, str, str | None, str]]:
         """``(slot, column, value, kind)`` for every feature slot."""
         out: list[tuple[int, str, str | None, str]] = []

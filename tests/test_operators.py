@@ -311,3 +311,20 @@ def test_fill_impact_counts_hand_made_rows(spark):
                         categorical=("kind",))
     got = {r["column"]: (r["fill_value"], r["n_filled"], r["n_rows"]) for r in recipe.fill_impact(raw, roles).collect()}
     assert got == {"kind": ("b", 1, 2), "size": ("1.0", 1, 2), "y": ("Yes", 0, 2)}
+
+
+def test_listed_blocks_equal_computed_ones(spark, monkeypatch):
+    from tabsift.operators import encoding
+
+    rows = spark.createDataFrame([("a", "u", 1.0, "n"), ("a", "v", 2.0, "n"), ("b", "u", 3.0, "y"), ("c", "u", 4.0, "n")],
+                                 "x string, z string, m double, y string")
+    others = rows.unionByName(spark.createDataFrame([("d", None, 5.0, "n")], rows.schema))
+    encoder = encoding.fit_encoder(rows, "y")
+    for unseen in (False, True):
+        found = []
+        for limit in (encoding.LISTED_BLOCKS, 0):
+            monkeypatch.setattr(encoding, "LISTED_BLOCKS", limit)
+            found.append(sorted((r["m"], r["features"], r["LabelInd"]) for r in encoder.transform(others, unseen_as_commonest=unseen).collect()))
+            monkeypatch.undo()
+        assert found[0] == found[1]
+        assert found[0][-1][1] == ([1.0, 0.0, 1.0, 5.0] if unseen else [0.0, 0.0, 0.0, 5.0])
