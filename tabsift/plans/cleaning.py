@@ -29,11 +29,12 @@ from tabsift.functions.numbers import is_number, parse_number
 from tabsift.operators.cleaning import drop_missing, drop_unlabeled, filter_below
 from tabsift.operators.impute import Imputation, fill_value_table, fit_imputation
 from tabsift.plans.spec import ColumnRoles
-from tabsift.session import materialize
+from tabsift.session import materialize, read_in_small_splits
 
 
 def labelled_distinct(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Steps 1-4: labelled rows without the identifier, all-NULL rows dropped, distinct."""
+    read_in_small_splits(raw.sparkSession)
     df = drop_unlabeled(raw, roles.label)
     if roles.identifier and roles.identifier in df.columns:
         df = df.drop(roles.identifier)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Paths of the tables that :func:`materialize` has written and :func:`temporary_tables` has not removed.
 _written: list[str] = []
+#: Bytes of files that a task reads at most after :func:`read_in_small_splits`.
+SPLIT_BYTES = 16 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -66,6 +69,18 @@ def avoid_interpreted_methods(spark: SparkSession) -> None:
         spark.conf.set(setting, 8_000)
 
 
+def read_in_small_splits(spark: SparkSession) -> None:
+    """Have this session give a task at most 16 MB of files to read, unless it has a smaller limit.
+
+    A task that looks for equal rows holds the different ones it has read. In a
+    well compressed table, the usual 128 MB are many millions of rows.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    size, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)i?b?", spark.conf.get(setting).strip().lower()).groups()
+    if int(size) * 1024 ** " kmgtp".index(unit or " ") > SPLIT_BYTES:
+        spark.conf.set(setting, str(SPLIT_BYTES))
+
+
 def list_folders_in_few_tasks(spark: SparkSession) -> None:
     """Have this session list many folders with a few tasks a core, unless it has a smaller limit.
 

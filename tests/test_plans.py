@@ -39,3 +39,20 @@ def test_profiles_are_one_aggregate_whatever_the_width(spark, n_cols):
     fills = fill_value_table(df, {c: ("mode" if i == 0 else "mean" if i == 1 else "max") for i, c in enumerate(cols)})
     # one scan each for the fixed-width aggregate, the text maxima and the mode counts
     assert plan_text(fills).count("Scan") <= 3
+
+
+def test_equal_rows_are_looked_for_in_small_splits(spark):
+    from tabsift.plans.cleaning import labelled_distinct
+    from tabsift.plans.spec import ColumnRoles
+
+    roles = ColumnRoles(("id", "x", "y"), "id", "y", (), ("x",))
+    rows = spark.createDataFrame([("1", "a", "n"), ("2", "a", "n"), ("3", "b", None)], "id string, x string, y string")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for given, expected in {"128MB": str(16 << 20), "1g": str(16 << 20), "134217728b": str(16 << 20), "4m": "4m"}.items():
+            spark.conf.set(setting, given)
+            assert [tuple(r) for r in labelled_distinct(rows, roles).collect()] == [("a", "n")]
+            assert spark.conf.get(setting) == expected
+    finally:
+        spark.conf.set(setting, before)
