@@ -77,7 +77,7 @@ class FrequencyIndex:
 
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column><suffix>`` (double) for each indexed column; unknown or NULL values get NULL."""
-        cols = list(columns or self.sizes)
+        cols = list(self.sizes if columns is None else columns)
         literal = [c for c in cols if c in self.local]
         out = df.withColumns({c + self.suffix: self.index_of(c) for c in literal})
         for c in cols:

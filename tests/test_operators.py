@@ -328,3 +328,5 @@ def test_listed_blocks_equal_computed_ones(spark, monkeypatch):
             monkeypatch.undo()
         assert found[0] == found[1]
         assert found[0][-1][1] == ([1.0, 0.0, 1.0, 5.0] if unseen else [0.0, 0.0, 0.0, 5.0])
+    unlabelled = encoder.transform(others.drop("y"))
+    assert unlabelled.columns == ["x", "z", "m", "features"] and unlabelled.count() == 5
