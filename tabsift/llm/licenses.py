@@ -107,16 +107,18 @@ def _word_runs(parts: DataFrame, notices: Sequence[Sequence[str]], vectors: Sequ
     laid = F.create_map(*[x for term, found in sorted(places.items()) for x in (F.lit(term), F.array(*[
         F.struct(F.lit(before).alias("before"), F.lit(length).alias("length")) for before, length in sorted(found)]))])
     met = parts.select("*", F.posexplode("terms").alias("at", "term")).where(F.col("term").isin(sorted(places)))
-    runs = met.select("noticed_path", "part", "content", "terms", "at", F.explode(F.element_at(laid, F.col("term"))).alias("run"))
+    runs = met.select("noticed_path", "terms", "at", F.explode(F.element_at(laid, F.col("term"))).alias("run"))
     start = F.col("at") - F.col("run.before")
     first = F.greatest(start, F.lit(0))
-    return runs.select("noticed_path", "part", "content", start.alias("start"), F.col("run.length").alias("length"), F.slice(
-        "terms", first + 1, start + F.col("run.length") - first).alias("terms"))
+    return runs.select("noticed_path", F.slice("terms", first + 1, start + F.col("run.length") - first).alias("terms"))
 
 
 def notice_licenses(files: DataFrame, path: str, text: str, templates: Mapping[str, Sequence[str]],
                     min_cosine: float) -> DataFrame:
-    """The best template of each file that has a notice: noticed_path and best, a struct of score and license."""
+    """The best template of each file that has a notice: noticed_path and best, a struct of score and license.
+
+    Files repeat the same notices, so each different run of words is compared once.
+    """
     notices = [(name, _template_terms(notice)) for name, own in templates.items() for notice in own]
     vocabulary = sorted({term for _, terms in notices for term in terms})
     known = term_weights(files, text)
@@ -130,22 +132,20 @@ def notice_licenses(files: DataFrame, path: str, text: str, templates: Mapping[s
 
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda part: F.trim(part).contains("\n"))
     parts = files.where(F.col(text).isNotNull()).select(
-        F.col(path).alias("noticed_path"), F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("part", "words"))
-    likely = parts.select("noticed_path", "part", _terms(F.col("words")).alias("terms")).where(
-        F.arrays_overlap("terms", F.array(*map(F.lit, sorted(_needed_terms(vectors, min_cosine)))))).withColumn(
-        "content", F.xxhash64("terms"))  # rows may share a path
-    whole = likely.select("noticed_path", "part", "content", F.lit(-1).alias("start"), F.lit(0).alias("length"), "terms")
-    runs = whole.unionByName(_word_runs(likely, [terms for _, terms in notices], vectors, min_cosine)).where(
-        _may_match(F.col("terms"), vectors, min_cosine))
-    run = ["noticed_path", "part", "content", "start", "length"]
-    counted = runs.select(*run, F.explode("terms").alias("term")).groupBy(*run, "term").agg(F.count(F.lit(1)).alias("n"))
+        F.col(path).alias("noticed_path"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("words"))
+    likely = parts.select("noticed_path", _terms(F.col("words")).alias("terms")).where(
+        F.arrays_overlap("terms", F.array(*map(F.lit, sorted(_needed_terms(vectors, min_cosine))))))
+    runs = materialize(likely.unionByName(_word_runs(likely, [terms for _, terms in notices], vectors, min_cosine)).where(
+        _may_match(F.col("terms"), vectors, min_cosine)).withColumn("run", F.md5(F.array_join("terms", " "))), "runs")
+    counted = runs.select("run", "terms").distinct().select("run", F.explode("terms").alias("term")).groupBy("run", "term").agg(
+        F.count(F.lit(1)).alias("n"))
     weighted = counted.join(known, F.col("term") == F.col("known_term")).withColumn("weight", F.col("n") * F.col("idf"))
     similar = [F.sum(F.col("weight") * F.coalesce(F.element_at(F.create_map(*[
         F.lit(x) for item in vector.items() for x in item]), F.col("term")), F.lit(0.0))) for vector in vectors]
     scores = F.array(*[F.struct((dot / F.sqrt(F.sum(F.col("weight") ** 2))).alias("score"), F.lit(name).alias("license"))
                        for dot, (name, _) in zip(similar, notices)])
-    best = weighted.groupBy(*run).agg(F.array_max(scores).alias("best"))
-    return best.where(F.col("best.score") >= min_cosine).groupBy("noticed_path").agg(F.max("best").alias("best"))
+    best = weighted.groupBy("run").agg(F.array_max(scores).alias("best")).where(F.col("best.score") >= min_cosine)
+    return runs.select("noticed_path", "run").join(best, "run").groupBy("noticed_path").agg(F.max("best").alias("best"))
 
 
 def find_licenses(files: DataFrame, path: str = "path", text: str = "text",

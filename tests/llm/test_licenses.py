@@ -26,3 +26,16 @@ def test_text_beside_a_notice_does_not_hide_it(spark):
     rows += [(f"other{i}", f"the story of number {i} is under way") for i in range(2000)]
     found = find_licenses(spark.createDataFrame(rows, "path string, text string")).where("license IS NOT NULL").collect()
     assert {r.path: r.license for r in found} == {"apache": "Apache-2.0", "mit": "MIT"}
+
+
+def test_a_repeated_notice_is_compared_once(spark, monkeypatch):
+    """Invented files with the same notice; what is written for comparison holds no more than each file's runs."""
+    from tabsift.llm import licenses
+
+    written = {}
+    keep = licenses.materialize
+    monkeypatch.setattr(licenses, "materialize", lambda df, name: written.setdefault(name, keep(df, name)))
+    rows = [(f"f{i}", "Released under the MIT License.") for i in range(50)]
+    found = find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.license for r in found} == {"MIT"} and len(found) == 50
+    assert written["runs"].select("run").distinct().count() * 50 <= written["runs"].count()
