@@ -169,8 +169,9 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted model of the cleaned branch as ``(term, coefficient)``: intercept, then one per slot."""
     cleaned, r = _cleaned(spark, folder)
     encoder = study.cleaned_encoder(cleaned, r)
-    encoded = materialize(study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns)), "encoded")
-    model = fit_logistic(encoded.where(F.col("split") == "train"), "features", study.LABEL_INDEX)
+    encoded = study.split_rows(encoder.transform(cleaned), key=list(cleaned.columns))
+    train = materialize(encoded.where(F.col("split") == "train").select("features", study.LABEL_INDEX), "encoded")
+    model = fit_logistic(train, "features", study.LABEL_INDEX)
     names = [f"{c}={v}" if v is not None else c for _, c, v, _ in encoder.slot_map()]
     rows = [("intercept", -1, float(model.intercept))]
     rows += [(n, i, float(w)) for i, (n, w) in enumerate(zip(names, model.coefficients.toArray()))]

@@ -13,7 +13,7 @@ from tabsift.operators.modeling import fit_logistic, predict
 from tabsift.plans import cleaning as recipe
 from tabsift.plans import study, study_jobs, table_jobs
 from tabsift.plans.subscribers import roles, subscribers
-from tabsift.session import temporary_tables
+from tabsift.session import materialize, temporary_tables
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +175,16 @@ def test_temporary_tables_are_removed(spark, folder):
         files = cleaned.inputFiles()
         assert cleaned.count() and all(os.path.exists(urlparse(f).path) for f in files)
     assert files and not any(os.path.exists(urlparse(f).path) for f in files)
+
+
+def test_fit_writes_only_what_it_reads(spark, folder, monkeypatch):
+    written = {}
+
+    def noted(df, name="table"):
+        written[name] = df.columns
+        return materialize(df, name)
+
+    monkeypatch.setattr(study_jobs, "materialize", noted)
+    terms = study_jobs.logistic_fit(spark, folder).collect()
+    assert written["encoded"] == ["features", "LabelInd"]
+    assert [t["slot"] for t in terms] == list(range(-1, len(terms) - 1))
