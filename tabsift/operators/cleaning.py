@@ -1,7 +1,7 @@
 """Row filters, projections and casts used by the cleaning recipe.
 
-All are narrow transformations (no shuffle) and stay inside whole-stage
-codegen; filters on stored columns reach the Parquet scan as pushed filters.
+All but :func:`different_rows` are narrow transformations (no shuffle) and stay
+inside whole-stage codegen; filters on stored columns reach the Parquet scan as pushed filters.
 Only SQL NULL counts as missing here: ``' '``, ``'NA'`` and unparsable
 numbers are values until a numeric cast turns them into NULL.
 """
@@ -59,6 +59,16 @@ def _all(conds):
     return out
 
 
+def different_rows(df: DataFrame) -> DataFrame:
+    """Each different row once; NULLs are equal.
+
+    Same as ``dropDuplicates()``, but grouped by one struct instead of many
+    columns, which spares Spark hashing every text once more.
+    """
+    rows = df.groupBy(F.struct(*df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    return rows.select("_row.*")
+
+
 def cast_numeric(df: DataFrame, columns: Sequence[str], dtype: str = "float") -> DataFrame:
     """Replace text ``columns`` by their numeric value; unparsable text becomes NULL, never an error."""
     cols = resolve_names(df, columns)

@@ -26,19 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.numbers import is_number, parse_number
-from tabsift.operators.cleaning import drop_missing, drop_unlabeled, filter_below
+from tabsift.operators.cleaning import different_rows, drop_missing, drop_unlabeled, filter_below
 from tabsift.operators.impute import Imputation, fill_value_table, fit_imputation
 from tabsift.plans.spec import ColumnRoles
-from tabsift.session import materialize, read_in_small_splits
+from tabsift.session import materialize, merge_few_partitions, read_in_small_splits
 
 
 def labelled_distinct(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Steps 1-4: labelled rows without the identifier, all-NULL rows dropped, distinct."""
     read_in_small_splits(raw.sparkSession)
+    merge_few_partitions(raw.sparkSession)
     df = drop_unlabeled(raw, roles.label)
     if roles.identifier and roles.identifier in df.columns:
         df = df.drop(roles.identifier)
-    return drop_missing(df, how="all").dropDuplicates()
+    return different_rows(drop_missing(df, how="all"))
 
 
 def fill_values(labelled: DataFrame, roles: ColumnRoles, scale: int = 1) -> DataFrame:
@@ -53,7 +54,7 @@ def fit_fills(labelled: DataFrame, roles: ColumnRoles, scale: int = 1) -> Imputa
 def imputed_table(labelled: DataFrame, roles: ColumnRoles, fills: Imputation | None = None) -> DataFrame:
     """Steps 5-7: fill, measures to float, distinct again."""
     fills = fills or fit_fills(labelled, roles)
-    return fills.transform(labelled, numeric_type="float").dropDuplicates()
+    return different_rows(fills.transform(labelled, numeric_type="float"))
 
 
 def apply_bounds(imputed: DataFrame, roles: ColumnRoles) -> DataFrame:

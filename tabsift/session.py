@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 _written: list[str] = []
 #: Bytes of files that a task reads at most after :func:`read_in_small_splits`.
 SPLIT_BYTES = 16 << 20
+#: Bytes of shuffled rows, as compressed, up to which Spark merges partitions after :func:`merge_few_partitions`.
+MERGED_BYTES = 8 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -75,10 +77,23 @@ def read_in_small_splits(spark: SparkSession) -> None:
     A task that looks for equal rows holds the different ones it has read. In a
     well compressed table, the usual 128 MB are many millions of rows.
     """
-    setting = "spark.sql.files.maxPartitionBytes"
+    _lower_to(spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+
+
+def merge_few_partitions(spark: SparkSession) -> None:
+    """Have this session merge shuffled partitions to at most 8 MB for a task, unless it has a smaller limit.
+
+    Rows of few different texts take several times the memory that they take compressed,
+    and a task that looks for equal rows holds all of them.
+    """
+    _lower_to(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", MERGED_BYTES)
+
+
+def _lower_to(spark: SparkSession, setting: str, most: int) -> None:
+    """Set a number of bytes to ``most`` if it is larger."""
     size, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)i?b?", spark.conf.get(setting).strip().lower()).groups()
-    if int(size) * 1024 ** " kmgtp".index(unit or " ") > SPLIT_BYTES:
-        spark.conf.set(setting, str(SPLIT_BYTES))
+    if int(size) * 1024 ** " kmgtp".index(unit or " ") > most:
+        spark.conf.set(setting, str(most))
 
 
 def list_folders_in_few_tasks(spark: SparkSession) -> None:

@@ -56,3 +56,20 @@ def test_equal_rows_are_looked_for_in_small_splits(spark):
             assert spark.conf.get(setting) == expected
     finally:
         spark.conf.set(setting, before)
+
+
+def test_tasks_that_look_for_equal_rows_get_few_shuffled_bytes(spark):
+    from tabsift.plans.cleaning import labelled_distinct
+    from tabsift.plans.spec import ColumnRoles
+
+    roles = ColumnRoles(("id", "x", "y"), "id", "y", (), ("x",))
+    rows = spark.createDataFrame([("1", None, "n"), ("2", None, "n"), ("3", "b", None)], "id string, x string, y string")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    try:
+        for given, expected in {"64MB": str(8 << 20), "1m": "1m"}.items():
+            spark.conf.set(setting, given)
+            assert [tuple(r) for r in labelled_distinct(rows, roles).collect()] == [(None, "n")]
+            assert spark.conf.get(setting) == expected
+    finally:
+        spark.conf.set(setting, before)
