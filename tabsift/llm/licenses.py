@@ -85,14 +85,26 @@ def _needed_terms(vectors: Sequence[Mapping[str, float]], min_cosine: float) ->
     return needed
 
 
-def _may_match(terms: Column, vectors: Sequence[Mapping[str, float]], min_cosine: float) -> Column:
-    """Whether the terms hold enough of some template: no cosine to it exceeds the length of the part they share."""
-    held = F.array_intersect(terms, F.array(*[F.lit(t) for t in sorted({t for vector in vectors for t in vector})]))
-    shares = F.create_map(*[x for term in sorted({t for vector in vectors for t in vector}) for x in (
-        F.lit(term), F.array(*[F.lit(vector.get(term, 0.0) ** 2) for vector in vectors]))])
-    none = F.array(*[F.lit(0.0)] * len(vectors))
-    sums = F.aggregate(held, none, lambda total, term: F.zip_with(total, F.element_at(shares, term), lambda x, y: x + y))
-    return F.array_max(sums) >= min_cosine ** 2 * 0.999
+def _may_match(terms: Column, vectors: Sequence[Mapping[str, float]], idf: Mapping[str, float], least_idf: float,
+               min_cosine: float) -> Column:
+    """Whether the cosine to some template can be large enough, judged without the weights of words that no template has.
+
+    Those weigh ``least_idf`` at least, and a word that occurs n times adds at least n times its square to the length.
+    """
+    vocabulary = sorted({t for vector in vectors for t in vector if t in idf})
+    if not vocabulary:
+        return F.lit(False)
+    parts = F.create_map(*[x for term in vocabulary for x in (F.lit(term), F.array(
+        F.lit(idf[term] ** 2), *[F.lit(idf[term] * vector.get(term, 0.0)) for vector in vectors]))])
+    held = F.filter(F.transform(terms, lambda term: F.try_element_at(parts, term)), lambda part: part.isNotNull())
+    none = F.array(*[F.lit(0.0)] * (len(vectors) + 1))
+    sums = F.aggregate(held, none, lambda total, part: F.zip_with(total, part, lambda x, y: x + y))
+
+    def reaches(sums: Column) -> Column:
+        square = sums[0] + (F.size(terms) - F.size(held)) * least_idf ** 2
+        return F.array_max(F.slice(sums, 2, len(vectors))) >= F.sqrt(square) * min_cosine * 0.999
+
+    return F.exists(F.array(sums), reaches)
 
 
 def _word_runs(parts: DataFrame, notices: Sequence[Sequence[str]], vectors: Sequence[Mapping[str, float]],
@@ -124,6 +136,7 @@ def notice_licenses(files: DataFrame, path: str, text: str, templates: Mapping[s
     known = term_weights(files, text)
     idf = dict(map(tuple, known.where(F.col("known_term").isin(vocabulary)).collect()))
     rare = max(idf.values(), default=1.0)
+    least_idf = known.where(~F.col("known_term").isin(vocabulary)).agg(F.min("idf")).first()[0] or 1.0
     vectors = []
     for _, terms in notices:
         weights = {t: n * idf.get(t, rare) for t, n in Counter(terms).items()}
@@ -136,7 +149,7 @@ def notice_licenses(files: DataFrame, path: str, text: str, templates: Mapping[s
     likely = parts.select("noticed_path", _terms(F.col("words")).alias("terms")).where(
         F.arrays_overlap("terms", F.array(*map(F.lit, sorted(_needed_terms(vectors, min_cosine))))))
     runs = materialize(likely.unionByName(_word_runs(likely, [terms for _, terms in notices], vectors, min_cosine)).where(
-        _may_match(F.col("terms"), vectors, min_cosine)).withColumn("run", F.md5(F.array_join("terms", " "))), "runs")
+        _may_match(F.col("terms"), vectors, idf, least_idf, min_cosine)).withColumn("run", F.md5(F.array_join("terms", " "))), "runs")
     counted = runs.select("run", "terms").distinct().select("run", F.explode("terms").alias("term")).groupBy("run", "term").agg(
         F.count(F.lit(1)).alias("n"))
     weighted = counted.join(known, F.col("term") == F.col("known_term")).withColumn("weight", F.col("n") * F.col("idf"))

@@ -39,3 +39,17 @@ def test_a_repeated_notice_is_compared_once(spark, monkeypatch):
     found = find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
     assert {r.license for r in found} == {"MIT"} and len(found) == 50
     assert written["runs"].select("run").distinct().count() * 50 <= written["runs"].count()
+
+
+def test_text_far_from_every_notice_is_not_written(spark, monkeypatch):
+    """Invented prose with the words of a notice scattered in it, next to one file that has the notice."""
+    from tabsift.llm import licenses
+
+    written = {}
+    keep = licenses.materialize
+    monkeypatch.setattr(licenses, "materialize", lambda df, name: written.setdefault(name, keep(df, name)))
+    prose = "he was released from school number {0} under a rule which gave the town of mit{0} a license to build"
+    rows = [(f"f{i}", prose.format(i)) for i in range(50)] + [("own", "Released under the MIT License.")]
+    found = find_licenses(spark.createDataFrame(rows, "path string, text string")).where("license IS NOT NULL").collect()
+    assert [(r.path, r.license) for r in found] == [("own", "MIT")]
+    assert {r.noticed_path for r in written["runs"].collect()} == {"own"}
